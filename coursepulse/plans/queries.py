@@ -8,11 +8,19 @@ to the standard setting: cutoff day 15, pass mark 40, seed 42.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import ENROLMENT
 from coursepulse.operators import clicks as ck
 from coursepulse.operators import cohort as co
+from coursepulse.operators import metrics
+from coursepulse.operators import preprocess as pp
+from coursepulse.operators import splits
 from coursepulse.operators import submissions as sb
+from coursepulse.operators.models import MODEL_NAMES
+from coursepulse.plans import tables as store
+from coursepulse.plans import training as tr
+from coursepulse.plans.features import feature_columns
 from coursepulse.plans.features import feature_dataset as build_features
 from coursepulse.sources.tables import CourseTables
 
@@ -140,3 +148,133 @@ def label_distribution(spark: SparkSession, path: str, t: int = CUTOFF) -> DataF
 
 def feature_dataset(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
     return build_features(_tables(spark, path), t)
+
+
+# Model inputs ---------------------------------------------------------------
+
+FIT_EXCLUDED_PRESENTATION = "2021B"
+
+
+def model_columns(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    tb = _tables(spark, path)
+    types = ck.activity_type_list(tb.student_vle, tb.dimension("vle"), t)
+    rows = pp.model_columns(feature_columns(types))
+    return spark.createDataFrame(rows, "column_name string, kind string, position int")
+
+
+def _preprocessing(spark, path, t, stage):
+    """Fit preprocessing on rows of every presentation but one, and apply it to all rows."""
+    data = tr.materialise(build_features(_tables(spark, path), t))
+    fit_rows = data.where(~F.col("code_presentation").eqNullSafe(FIT_EXCLUDED_PRESENTATION))
+    return pp.DesignMatrix().fit(fit_rows).long(data, stage)
+
+
+def impute_zero(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "impute_zero")
+
+
+def standardize(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "standardize")
+
+
+def impute_mode(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "impute_mode")
+
+
+def one_hot(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "one_hot")
+
+
+def scale_one_hot(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "scale_one_hot")
+
+
+def design_matrix(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
+    return _preprocessing(spark, path, t, "design_matrix")
+
+
+# Models and evaluation ------------------------------------------------------
+
+def _scored_test_rows(spark, path, name, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
+    key = {"input": store.input_fingerprint(spark, path), "t": t, "test_share": test_share,
+           "seed": seed, "model": name}
+    return store.stored(spark, "holdout_scores", key,
+                        lambda: tr.holdout_scores(_tables(spark, path), t, [name], test_share, seed))
+
+
+def random_forest(spark: SparkSession, path: str) -> DataFrame:
+    return _scored_test_rows(spark, path, "random_forest").select(*tr.SCORE_COLUMNS)
+
+
+def boosted_trees(spark: SparkSession, path: str) -> DataFrame:
+    return _scored_test_rows(spark, path, "boosted_trees").select(*tr.SCORE_COLUMNS)
+
+
+def svm(spark: SparkSession, path: str) -> DataFrame:
+    return _scored_test_rows(spark, path, "svm").select(*tr.SCORE_COLUMNS)
+
+
+def logistic_regression(spark: SparkSession, path: str) -> DataFrame:
+    return _scored_test_rows(spark, path, "logistic_regression").select(*tr.SCORE_COLUMNS)
+
+
+def _all_scored(spark, path) -> DataFrame:
+    out = None
+    for name in MODEL_NAMES:
+        part = _scored_test_rows(spark, path, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def scored_holdout(spark: SparkSession, path: str) -> DataFrame:
+    scored = tr.rename_models(_all_scored(spark, path), tr.HOLDOUT_NAMES)
+    return store.write_table(scored, spark, "scored_holdout", store.input_fingerprint(spark, path))
+
+
+def holdout_report(spark: SparkSession, path: str) -> DataFrame:
+    return tr.holdout_report(_all_scored(spark, path))
+
+
+def holdout_auc_report(spark: SparkSession, path: str) -> DataFrame:
+    return tr.holdout_auc_report(_all_scored(spark, path))
+
+
+def holdout_mean_auc(spark: SparkSession, path: str) -> DataFrame:
+    return metrics.mean_pairwise_auc(tr.holdout_auc_report(_all_scored(spark, path)))
+
+
+def cross_validation(spark: SparkSession, path: str, model: str = "logistic_regression") -> DataFrame:
+    return tr.cross_validation(_tables(spark, path), CUTOFF, [model]).drop("model")
+
+
+def cross_validation_report(spark: SparkSession, path: str) -> DataFrame:
+    report = tr.rename_models(tr.cross_validation(_tables(spark, path), CUTOFF, MODEL_NAMES),
+                              tr.REPORT_NAMES)
+    return store.write_table(report, spark, "cross_validation_report",
+                             store.input_fingerprint(spark, path))
+
+
+def cutoff_sweep_report(spark: SparkSession, path: str, cutoffs=(15, 300)) -> DataFrame:
+    return tr.cutoff_sweep(_tables(spark, path), cutoffs)
+
+
+def score_enrolments(spark: SparkSession, path: str, t: int = CUTOFF,
+                     presentation: str = FIT_EXCLUDED_PRESENTATION) -> DataFrame:
+    scores = tr.score_enrolments(_tables(spark, path), t, presentation)
+    return store.write_table(scores, spark, "enrolment_scores", f"t={t}", f"presentation={presentation}")
+
+
+# Splits ---------------------------------------------------------------------
+
+def _labelled_cohort(spark, path, t=CUTOFF) -> DataFrame:
+    return co.encoded_labels(_cohort(_tables(spark, path), t)).where(F.col("label").isNotNull())
+
+
+def stratified_split(spark: SparkSession, path: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    return splits.stratified_split(_labelled_cohort(spark, path), test_share, seed).select(
+        *ENROLMENT, "label", "is_test")
+
+
+def stratified_folds(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
+    return splits.stratified_folds(_labelled_cohort(spark, path), k).select(
+        *ENROLMENT, "label", "fold")

@@ -21,6 +21,7 @@ def local_session(cores: int = 8, app: str = "coursepulse", shuffle_partitions:
     """A local session tuned for small inputs: few shuffle partitions, AQE on, UTC, no web UI."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
                .config("spark.sql.adaptive.enabled", "true")
