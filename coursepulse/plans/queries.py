@@ -7,6 +7,8 @@ to the standard setting: cutoff day 15, pass mark 40, seed 42.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,10 @@ from coursepulse.plans import tables as store
 from coursepulse.plans import training as tr
 from coursepulse.plans.features import feature_columns
 from coursepulse.plans.features import feature_dataset as build_features
+from coursepulse.session import table_path
+from coursepulse.sources import loading, quality
 from coursepulse.sources.tables import CourseTables
+from coursepulse.streaming import merge
 
 CUTOFF = 15
 
@@ -278,3 +283,28 @@ def stratified_split(spark: SparkSession, path: str, test_share: float = 0.2, se
 def stratified_folds(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
     return splits.stratified_folds(_labelled_cohort(spark, path), k).select(
         *ENROLMENT, "label", "fold")
+
+
+# Stored summaries -----------------------------------------------------------
+
+# Arrival days folded into one atomic commit when catching up on a backlog.
+CATCH_UP_DAYS_PER_COMMIT = 31
+
+
+def click_totals_merge(spark: SparkSession, path: str,
+                       days_per_commit: int = CATCH_UP_DAYS_PER_COMMIT) -> DataFrame:
+    """Per-enrolment click summary stored for this input folder, merged day by day of arrival."""
+    root = table_path(spark, "click_totals", hashlib.sha256(path.encode()).hexdigest()[:16])
+    return merge.merge_arrival_days(spark, _tables(spark, path).student_vle, root, days_per_commit)
+
+
+# Loading and input checks ---------------------------------------------------
+
+def load_course_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Validated typed copies of the tables in `path`, written under the shared work folder."""
+    output = table_path(spark, "typed_tables", hashlib.sha256(path.encode()).hexdigest()[:16])
+    return loading.load_course_tables(spark, path, output, fmt)
+
+
+def input_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.input_quality_report(_tables(spark, path))
