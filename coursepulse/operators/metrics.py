@@ -10,21 +10,26 @@ renormalised within the pair). It equals the Mann-Whitney statistic: the share
 of positive-negative pairs in which the positive scores higher, ties counting
 half. The exact form needs, for each distinct score, the number of negatives
 below it. Scores are first reduced to one row per distinct value; these are
-cut into fixed score ranges; negatives below a range come from a small table of
-range totals, and negatives below within a range from a window that only spans
-that range, so no window covers a whole class.
+cut into score ranges at approximate quantiles of the distinct values, so every
+range holds about the same number of them whatever the score distribution;
+negatives below a range come from a small table of range totals, and negatives
+below within a range from a window that only spans that range, so no window
+covers a whole class.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import CLASSES, WITHDRAWN
 
 SCORE_RANGES = 4096
+DISTINCT_PER_RANGE = 100_000
+MAX_RANGES = 65_536
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -108,21 +113,30 @@ def _all_pairs(scored: DataFrame, group: Sequence[str], pairs) -> DataFrame:
     return scored.select(*group).distinct().select(*group, F.inline(pair_list))
 
 
+def _with_quantile_ranges(distinct: DataFrame, per_range: int) -> DataFrame:
+    """Add `_range`: ranges of `score` cut at approximate quantiles of the distinct scores."""
+    n = distinct.count()
+    ranges = min(MAX_RANGES, max(1, -(-n // per_range)))
+    if ranges == 1:
+        return distinct.withColumn("_range", F.lit(0.0))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = sorted(set(distinct.approxQuantile("score", probs, 1.0 / (4 * ranges))))
+    splits = [float("-inf"), *[c for c in cuts if c == c], float("inf")]
+    return Bucketizer(splits=splits, inputCol="score", outputCol="_range",
+                      handleInvalid="keep").transform(distinct)
+
+
 def pairwise_auc(scored: DataFrame, group: Sequence[str] = ("model",),
                  classes: Sequence[int] = CLASSES, pairs=None,
-                 score_ranges: int = SCORE_RANGES) -> DataFrame:
-    """Exact ROC AUC per group and ordered class pair; NULL when a class of the pair is absent.
-
-    Scores are expected in [0, 1] (probabilities); values outside fall into the
-    edge ranges, which keeps the result exact.
-    """
+                 distinct_per_range: int = DISTINCT_PER_RANGE) -> DataFrame:
+    """Exact ROC AUC per group and ordered class pair; NULL when a class of the pair is absent."""
     group = list(group)
     pairs = pairs or _pairs(classes)
     keys = [*group, "versus_class", "target_class"]
     distinct = (pair_scores(scored, group, classes, pairs)
                 .groupBy(*keys, "score")
-                .agg(F.count_if("is_pos").alias("pos"), F.count_if(~F.col("is_pos")).alias("neg"))
-                .withColumn("_range", _score_range(score_ranges)))
+                .agg(F.count_if("is_pos").alias("pos"), F.count_if(~F.col("is_pos")).alias("neg")))
+    distinct = _with_quantile_ranges(distinct.persist(), distinct_per_range)
     totals = distinct.groupBy(*keys, "_range").agg(F.sum("neg").alias("_range_neg"))
     lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_range",

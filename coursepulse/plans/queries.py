@@ -200,11 +200,20 @@ def design_matrix(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
 
 # Models and evaluation ------------------------------------------------------
 
+def _split(spark, path, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
+    """The labelled feature dataset with its train/test flag, stored once per input and setting."""
+    key = {"input": store.input_fingerprint(spark, path), "t": t, "test_share": test_share,
+           "seed": seed}
+    return store.stored_frame(spark, "labelled_split", key,
+                              lambda: tr.split_dataset(_tables(spark, path), t, test_share, seed))
+
+
 def _scored_test_rows(spark, path, name, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
+    """Test rows scored by one model; every model uses the same stored split."""
     key = {"input": store.input_fingerprint(spark, path), "t": t, "test_share": test_share,
            "seed": seed, "model": name}
     return store.stored(spark, "holdout_scores", key,
-                        lambda: tr.holdout_scores(_tables(spark, path), t, [name], test_share, seed))
+                        lambda: tr.holdout_scores_on(_split(spark, path, t, test_share, seed), [name]))
 
 
 def random_forest(spark: SparkSession, path: str) -> DataFrame:

@@ -93,7 +93,11 @@ def split_dataset(tables: CourseTables, t: int, test_share: float = 0.2, seed: i
 def holdout_scores(tables: CourseTables, t: int = 15, names: Sequence[str] = MODEL_NAMES,
                    test_share: float = 0.2, seed: int = 42, model_params=None) -> DataFrame:
     """Test rows scored by each named model fitted on the train rows, tagged with `model` (our name)."""
-    data = split_dataset(tables, t, test_share, seed)
+    return holdout_scores_on(split_dataset(tables, t, test_share, seed), names, model_params)
+
+
+def holdout_scores_on(data: DataFrame, names: Sequence[str] = MODEL_NAMES, model_params=None) -> DataFrame:
+    """As `holdout_scores`, for a labelled dataset that already carries `is_test`."""
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     prep, fitted = fit_models(train, names, model_params=model_params)
     parts = [score((prep, fitted[n][0]), test).withColumn("model", F.lit(n)) for n in names]

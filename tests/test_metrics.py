@@ -106,3 +106,28 @@ def test_hash_ranges_give_same_ranks(labelled, monkeypatch):
     monkeypatch.setattr(splits, "ROWS_PER_RANGE", 10)
     many = splits.stratified_split(labelled)
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_auc_same_with_many_score_ranges(spark, labelled):
+    # Scores with many ties and a skewed distribution, made up from the keys.
+    scored = labelled.select(
+        F.lit("m").alias("model"), F.col("label").cast("int").alias("label"),
+        F.lit(0).alias("prediction"),
+        *[F.pow(F.pmod(F.xxhash64("id_student", F.lit(c)), F.lit(50)) / 50.0, 3).alias(f"prob_class_{c}")
+          for c in range(3)])
+    one = sorted(tuple(r) for r in metrics.pairwise_auc(scored).collect())
+    many = sorted(tuple(r) for r in metrics.pairwise_auc(scored, distinct_per_range=3).collect())
+    assert [r[:3] for r in one] == [r[:3] for r in many]
+    assert [r[3] for r in one] == pytest.approx([r[3] for r in many])
+    brute = {}
+    rows = scored.collect()
+    for a in range(3):
+        for b in range(3):
+            if a == b:
+                continue
+            pos = [r[f"prob_class_{b}"] for r in rows if r["label"] == b]
+            neg = [r[f"prob_class_{b}"] for r in rows if r["label"] == a]
+            wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+            brute[(b, a)] = wins / (len(pos) * len(neg))
+    for r in many:
+        assert r[3] == pytest.approx(brute[(r[1], r[2])])
