@@ -67,16 +67,17 @@ def _with_probabilities(df: DataFrame, probs: list[Column], keep: list[str]) ->
 class PenalizedLogisticRegression(Estimator):
     """Multinomial logistic regression with penalty (1/2)|w|^2 on the summed loss, C = 1."""
 
-    def __init__(self, C: float = 1.0, maxIter: int = 100):
+    def __init__(self, C: float = 1.0, maxIter: int = 100, tol: float = 1e-4):
         super().__init__()
         self.C = C
         self.maxIter = maxIter
+        self.tol = tol
 
     def _fit(self, df: DataFrame):
         n = df.count()
         lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                                 regParam=1.0 / (self.C * max(n, 1)), elasticNetParam=0.0,
-                                standardization=False, maxIter=self.maxIter)
+                                standardization=False, maxIter=self.maxIter, tol=self.tol)
         return lr.fit(df)
 
 

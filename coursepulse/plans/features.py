@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from coursepulse.functions.columns import ENROLMENT
 from coursepulse.operators import clicks as ck
 from coursepulse.operators import submissions as sb
 from coursepulse.operators.cohort import cohort
@@ -64,7 +63,3 @@ def feature_dataset(tables: CourseTables, t: int, types: Sequence[str] | None =
                 *[ck.type_share(i) for i in range(n)], *SUBMISSION_COLUMNS, "date_registration"]
     # Display names may differ only in case; rename by position.
     return df.select(*internal).toDF(*feature_columns(types))
-
-
-def feature_keys() -> list[str]:
-    return list(ENROLMENT)

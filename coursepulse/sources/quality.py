@@ -39,19 +39,42 @@ def _unmatched(df: DataFrame, other: DataFrame, keys) -> DataFrame:
     return per_key.join(other.select(*keys).distinct(), keys, "left_anti").agg(F.sum("c").alias("n"))
 
 
+def click_checks(clicks: DataFrame, vle: DataFrame, courses: DataFrame,
+                 student_info: DataFrame) -> DataFrame:
+    """Unknown sites, late arrivals and unknown enrolments of the click log in one scan.
+
+    Row flags come from broadcast lookups; rows are then counted per enrolment
+    (combined before the shuffle) and only those counts meet the enrolment table.
+    """
+    sites = vle.select(*SITE, F.lit(True).alias("_known_site"))
+    starts = courses.select(*COURSE, "start_date")
+    flagged = (clicks.select(*ENROLMENT, "id_site", "date", "logged_at")
+               .join(sites, SITE, "left").join(starts, COURSE, "left"))
+    per_enrolment = flagged.groupBy(*ENROLMENT).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_known_site").isNull()).alias("unknown_site"),
+        F.count_if(F.col("start_date").isNotNull() & (lateness_days() >= 1)).alias("late_arrival"))
+    known = student_info.select(*ENROLMENT).distinct().withColumn("_known", F.lit(True))
+    totals = per_enrolment.join(known, ENROLMENT, "left").agg(
+        F.sum("unknown_site").alias("unknown_site"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("n"))).alias("unknown_enrolment"),
+        F.sum("late_arrival").alias("late_arrival"))
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("n"))
+                       for c in ("unknown_site", "unknown_enrolment", "late_arrival")])
+    return totals.select(F.inline(checks)).select(
+        F.lit("student_vle").alias("table_name"), "check_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_rows"))
+
+
 def input_quality_report(tb: CourseTables) -> DataFrame:
     courses = tb.dimension("courses")
     vle = tb.dimension("vle")
     clicks = tb.student_vle
-    late = (clicks.join(courses.select(*COURSE, "start_date"), COURSE, "inner")
-            .agg(F.count_if(lateness_days() >= 1).alias("n")))
     subs = tb.student_assessment
     reg = tb.student_registration
     parts = [
         _row("student_vle", "repeated_row", _repeats(clicks)),
-        _row("student_vle", "unknown_site", _unmatched(clicks, vle, SITE)),
-        _row("student_vle", "unknown_enrolment", _unmatched(clicks, tb.student_info, ENROLMENT)),
-        _row("student_vle", "late_arrival", late),
+        click_checks(clicks, vle, courses, tb.student_info),
         _row("student_assessment", "repeated_row", _repeats(subs)),
         _row("student_assessment", "unknown_assessment",
              _unmatched(subs, tb.dimension("assessments"), ["id_assessment"])),
