@@ -117,25 +117,33 @@ def enrolment_click_summary(rollup: DataFrame, types: Sequence[str] = ()) -> Dat
     unique_sites and sum_click cover days before t (NULL when there is none);
     for each listed type, its record count and clicks among typed clicks, 0 when
     the enrolment has typed clicks of other types only and NULL when it has none.
+
+    Both come from one chain of narrow aggregations over the rollup: per
+    (enrolment, type), then per enrolment, where the per-type values are
+    gathered into one small map (at most one entry per type) and spread into
+    columns by a projection, rather than one wide aggregate with a conditional
+    sum per type and measure. Sites partition across types, so site counts add.
     """
-    has_typed = F.sum("n_typed") > 0
-    aggs = [
+    per_type = rollup.groupBy(*ENROLMENT, "activity_type").agg(
         F.count_if(F.col("n_before") > 0).alias("_sites"),
-        F.sum("clicks_before").alias("sum_click"),
-        has_typed.alias("_has_typed"),
-    ]
-    for i, ty in enumerate(types):
-        is_type = F.col("activity_type") == F.lit(ty)
-        aggs.append(F.sum(F.when(is_type, F.col("n_typed")).otherwise(0)).alias(type_count(i)))
-        aggs.append(F.sum(F.when(is_type, F.col("clicks_typed")).otherwise(0)).alias(type_sum(i)))
-    summary = rollup.groupBy(*ENROLMENT).agg(*aggs)
+        F.sum("clicks_before").alias("_before"),
+        F.sum("n_typed").alias("n"), F.sum("clicks_typed").alias("c"))
+    typed_entry = F.when(F.col("activity_type").isNotNull(),
+                         F.struct("activity_type", F.struct("n", "c")))
+    summary = per_type.groupBy(*ENROLMENT).agg(
+        F.sum("_sites").alias("_sites"), F.sum("_before").alias("sum_click"),
+        F.collect_list(typed_entry).alias("_entries"))
     cols = [*ENROLMENT,
-            F.when(F.col("_sites") > 0, F.col("_sites")).alias("unique_sites"),
-            F.col("sum_click").cast("long").alias("sum_click"),
-            F.col("_has_typed").alias("has_typed")]
-    for i in range(len(types)):
-        for name in (type_count(i), type_sum(i)):
-            cols.append(F.when(F.col("_has_typed"), F.col(name)).cast("long").alias(name))
+            F.when(F.col("_sites") > 0, F.col("_sites")).cast("long").alias("unique_sites"),
+            F.col("sum_click").cast("long").alias("sum_click")]
+    typed = F.map_from_entries(F.col("_entries"))
+    has_typed = F.size("_entries") > 0
+    for i, ty in enumerate(types):
+        entry = typed.getItem(ty)
+        cols.append(F.when(has_typed, F.coalesce(entry.getField("n"), F.lit(0))).cast("long")
+                    .alias(type_count(i)))
+        cols.append(F.when(has_typed, F.coalesce(entry.getField("c"), F.lit(0))).cast("long")
+                    .alias(type_sum(i)))
     return summary.select(*cols)
 
 

@@ -136,7 +136,8 @@ def pairwise_auc(scored: DataFrame, group: Sequence[str] = ("model",),
     distinct = (pair_scores(scored, group, classes, pairs)
                 .groupBy(*keys, "score")
                 .agg(F.count_if("is_pos").alias("pos"), F.count_if(~F.col("is_pos")).alias("neg")))
-    distinct = _with_quantile_ranges(distinct.persist(), distinct_per_range)
+    # Materialised once: its size and quantiles are read before the ranking uses it.
+    distinct = _with_quantile_ranges(distinct.checkpoint(eager=True), distinct_per_range)
     totals = distinct.groupBy(*keys, "_range").agg(F.sum("neg").alias("_range_neg"))
     lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_range",
@@ -182,7 +183,7 @@ def approx_pairwise_auc(scored: DataFrame, group: Sequence[str] = ("model",),
     est = est.select(*keys,
                      F.when(valid, F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("AUC"),
                      F.when(valid, F.col("_ties") / (2.0 * F.col("_p") * F.col("_n"))).alias("_bound"))
-    est = est.cache()
+    est = est.checkpoint(eager=True)
     loose = [tuple(r) for r in est.where(F.col("_bound") > max_error).select(*keys).collect()]
     result = _all_pairs(scored, group, pairs).join(est.drop("_bound"), keys, "left")
     if loose:

@@ -92,16 +92,16 @@ class DesignMatrix(Estimator):
     def _fit(self, df: DataFrame) -> "DesignMatrixModel":
         numeric, categorical = self._inputs(df.columns)
         pdf, pos = _positional(df)
-        n_fit = None
-        stats = {}
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for i, c in enumerate(numeric):
-            x = F.coalesce(F.col(pos[c]).cast("double"), F.lit(0.0))
-            aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}")]
-        row = pdf.agg(*aggs).collect()[0]
-        n_fit = row["_n"]
-        for i, c in enumerate(numeric):
-            stats[c] = (row[f"_m{i}"] or 0.0, row[f"_s{i}"] or 0.0)
+        stats = {c: (0.0, 0.0) for c in numeric}
+        if numeric:
+            # Long form (input, value): one narrow aggregation in generated code whose
+            # partial results per task are one row per input.
+            values = F.array(*[F.struct(F.lit(i).alias("i"),
+                                        F.coalesce(F.col(pos[c]).cast("double"), F.lit(0.0)).alias("x"))
+                               for i, c in enumerate(numeric)])
+            for r in (pdf.select(F.inline(values)).groupBy("i")
+                      .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")).collect()):
+                stats[numeric[r["i"]]] = (r["mean"] or 0.0, r["sd"] or 0.0)
         counts: dict[str, dict] = {c: {} for c in categorical}
         if categorical:
             pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(pos[c]).alias("value"))
@@ -111,6 +111,7 @@ class DesignMatrix(Estimator):
                       .agg(F.count(F.lit(1)).alias("n")).collect()):
                 counts[r["feature"]][r["value"]] = r["n"]
         modes, categories = {}, {}
+        n_fit = sum(counts[categorical[0]].values()) if categorical else 0
         for c in categorical:
             seen = {v: k for v, k in counts[c].items() if v is not None}
             mode = min(seen, key=lambda v: (-seen[v], v)) if seen else None

@@ -14,12 +14,15 @@ table as merging them one by one, because every combination is associative.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import ENROLMENT
 from coursepulse.streaming.store import VersionedTable
 
+EPOCH = datetime.date(1970, 1, 1)
 SUMMARY_COLUMNS = [*ENROLMENT, "n_records", "total_clicks", "first_day", "last_day", "last_logged_at"]
 
 
@@ -59,6 +62,9 @@ def merge_arrival_days(spark: SparkSession, clicks: DataFrame, root: str,
                        days_per_commit: int = 1) -> DataFrame:
     """Merge every not yet merged arrival day of `clicks` into the summary stored at `root`.
 
+    A day is merged once, so `clicks` should hold only days that are closed
+    (all of their rows have arrived).
+
     Returns the final summary table. The list of arrival days is bounded by the
     calendar span of the log, so it is read to the driver to plan the commits.
     """
@@ -71,7 +77,12 @@ def merge_arrival_days(spark: SparkSession, clicks: DataFrame, root: str,
     version = versions[-1] if versions else 0
     for i in range(0, len(pending), days_per_commit):
         group = pending[i:i + days_per_commit]
-        batch = summarise(dated.where(F.col("_arrival").isin(group)))
+        # The time range lets the scan skip files and row groups outside the days.
+        lo = (group[0] - EPOCH).days * 86_400
+        hi = ((group[-1] - EPOCH).days + 1) * 86_400
+        in_range = ((F.col("logged_at") >= F.timestamp_seconds(F.lit(lo)))
+                    & (F.col("logged_at") < F.timestamp_seconds(F.lit(hi))))
+        batch = summarise(dated.where(in_range & F.col("_arrival").isin(group)))
         current = table.read()
         summary = batch if current is None else combine(current, batch)
         done |= set(group)

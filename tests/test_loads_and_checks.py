@@ -65,3 +65,21 @@ def test_load_rejects_bad_rows_and_repeated_keys(spark, tmp_path):
     with pytest.raises(loading.DuplicateKeyError):
         loading.load_course_tables(spark, str(src), str(tmp_path / "out2"), fmt="csv")
     assert not (tmp_path / "out2").exists()
+
+
+def test_click_totals_merge_resumes_after_partial_run(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from coursepulse.sources.tables import read_table
+    from coursepulse.streaming.merge import merge_arrival_days
+
+    path = data_dir / "sf0.001"
+    clicks = read_table(spark, str(path), "student_vle")
+    root = str(tmp_path / "summary")
+    # A day is merged once, so the earlier run must end at a day boundary.
+    middle = clicks.agg(F.percentile_approx(F.unix_micros("logged_at"), 0.5)).collect()[0][0]
+    cut = middle - middle % 86_400_000_000
+    early = clicks.where(F.unix_micros("logged_at") < cut)
+    merge_arrival_days(spark, early, root, days_per_commit=100)
+    final = merge_arrival_days(spark, clicks, root, days_per_commit=100)
+    assert_same(final, path, oracle_text("click_totals_merge"))
