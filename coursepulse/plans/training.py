@@ -134,10 +134,11 @@ def cross_validation(tables: CourseTables, t: int = 15, names: Sequence[str] = (
     """
     data = materialise(stratified_folds(labelled_dataset(tables, t), k))
     spark = data.sparkSession
-    rows = []
-    for fold in range(k):
+
+    def run_fold(fold):
         train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
         prep, fitted = fit_models(train, names, model_params=model_params)
+        out = []
         for name in names:
             model, fit_time = fitted[name]
             start = time.perf_counter()
@@ -145,9 +146,15 @@ def cross_validation(tables: CourseTables, t: int = 15, names: Sequence[str] = (
                     .unionByName(score((prep, model), test).withColumn("part", F.lit("test"))))
             pr = {r["part"]: r for r in metrics.class_precision_recall(both, ["part"]).collect()}
             score_time = time.perf_counter() - start
-            rows.append((name, fold, fit_time, score_time,
-                         pr["test"]["precision_class_1"], pr["train"]["precision_class_1"],
-                         pr["test"]["recall_class_1"], pr["train"]["recall_class_1"]))
+            out.append((name, fold, fit_time, score_time,
+                        pr["test"]["precision_class_1"], pr["train"]["precision_class_1"],
+                        pr["test"]["recall_class_1"], pr["train"]["recall_class_1"]))
+        return out
+
+    # Folds are independent; fitting them concurrently keeps the cluster busy
+    # while each small fit waits on its own jobs.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        rows = [r for fold_rows in pool.map(run_fold, range(k)) for r in fold_rows]
     schema = ("model string, fold int, fit_time double, score_time double, "
               "test_precision_class_1 double, train_precision_class_1 double, "
               "test_recall_class_1 double, train_recall_class_1 double")
@@ -157,8 +164,7 @@ def cross_validation(tables: CourseTables, t: int = 15, names: Sequence[str] = (
 def cutoff_sweep(tables: CourseTables, cutoffs: Sequence[int] = (15, 300),
                  names: Sequence[str] = MODEL_NAMES, model_params=None) -> DataFrame:
     """Holdout quality of each model for features built at each cutoff day."""
-    out = None
-    for c in cutoffs:
+    def run_cutoff(c):
         scored = holdout_scores(tables, c, names, model_params=model_params)
         scored = scored.withColumn("cutoff", F.lit(int(c)))
         m = metrics.classification_metrics(scored, ["cutoff", "model"])
@@ -167,8 +173,14 @@ def cutoff_sweep(tables: CourseTables, cutoffs: Sequence[int] = (15, 300),
         part = m.join(auc, ["cutoff", "model"]).select(
             "cutoff", "model", F.col("precision").alias("precision_class_1"),
             F.col("recall").alias("recall_class_1"), "accuracy", "mean_auc")
-        part = materialise(rename_models(part, HOLDOUT_NAMES))
-        out = part if out is None else out.unionByName(part)
+        return materialise(rename_models(part, HOLDOUT_NAMES))
+
+    # Each cutoff is an independent dataset and set of fits.
+    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
+        parts = list(pool.map(run_cutoff, cutoffs))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
