@@ -8,6 +8,7 @@ to the standard setting: cutoff day 15, pass mark 40, seed 42.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -210,10 +211,28 @@ def _split(spark, path, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
 
 def _scored_test_rows(spark, path, name, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
     """Test rows scored by one model; every model uses the same stored split."""
-    key = {"input": store.input_fingerprint(spark, path), "t": t, "test_share": test_share,
-           "seed": seed, "model": name}
-    return store.stored(spark, "holdout_scores", key,
-                        lambda: tr.holdout_scores_on(_split(spark, path, t, test_share, seed), [name]))
+    return _scored_models(spark, path, [name], t, test_share, seed)
+
+
+def _scored_models(spark, path, names, t=CUTOFF, test_share=0.2, seed=42) -> DataFrame:
+    """Stored test-row scores of the named models, fitting the missing ones together."""
+    fingerprint = store.input_fingerprint(spark, path)
+
+    def where(name):
+        key = {"input": fingerprint, "t": t, "test_share": test_share, "seed": seed, "model": name}
+        return store.stored_path(spark, "holdout_scores", key)
+
+    missing = [n for n in names if not store.exists(spark, where(n))]
+    if missing:
+        # One shared preprocessing fit; the missing models fit concurrently.
+        scored = tr.materialise(tr.holdout_scores_on(_split(spark, path, t, test_share, seed), missing))
+        for n in missing:
+            scored.where(F.col("model") == n).write.mode("overwrite").parquet(where(n))
+    out = None
+    for n in names:
+        part = spark.read.parquet(where(n))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def random_forest(spark: SparkSession, path: str) -> DataFrame:
@@ -232,12 +251,8 @@ def logistic_regression(spark: SparkSession, path: str) -> DataFrame:
     return _scored_test_rows(spark, path, "logistic_regression").select(*tr.SCORE_COLUMNS)
 
 
-def _all_scored(spark, path) -> DataFrame:
-    out = None
-    for name in MODEL_NAMES:
-        part = _scored_test_rows(spark, path, name)
-        out = part if out is None else out.unionByName(part)
-    return out
+def _all_scored(spark, path, t=CUTOFF) -> DataFrame:
+    return _scored_models(spark, path, MODEL_NAMES, t)
 
 
 def scored_holdout(spark: SparkSession, path: str) -> DataFrame:
@@ -269,7 +284,15 @@ def cross_validation_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cutoff_sweep_report(spark: SparkSession, path: str, cutoffs=(15, 300)) -> DataFrame:
-    return tr.cutoff_sweep(_tables(spark, path), cutoffs)
+    """Holdout quality per cutoff; scores are stored per cutoff, so the cutoff-15 fits are shared
+    with the holdout jobs."""
+    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
+        parts = list(pool.map(lambda c: _all_scored(spark, path, c).withColumn("cutoff", F.lit(int(c))),
+                              cutoffs))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    return tr.sweep_report(scored)
 
 
 def score_enrolments(spark: SparkSession, path: str, t: int = CUTOFF,

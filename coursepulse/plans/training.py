@@ -166,22 +166,26 @@ def cutoff_sweep(tables: CourseTables, cutoffs: Sequence[int] = (15, 300),
     """Holdout quality of each model for features built at each cutoff day."""
     def run_cutoff(c):
         scored = holdout_scores(tables, c, names, model_params=model_params)
-        scored = scored.withColumn("cutoff", F.lit(int(c)))
-        m = metrics.classification_metrics(scored, ["cutoff", "model"])
-        auc = metrics.mean_pairwise_auc(metrics.pairwise_auc(scored, ["cutoff", "model"]),
-                                        ["cutoff", "model"])
-        part = m.join(auc, ["cutoff", "model"]).select(
-            "cutoff", "model", F.col("precision").alias("precision_class_1"),
-            F.col("recall").alias("recall_class_1"), "accuracy", "mean_auc")
-        return materialise(rename_models(part, HOLDOUT_NAMES))
+        return materialise(scored.withColumn("cutoff", F.lit(int(c))))
 
     # Each cutoff is an independent dataset and set of fits.
     with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
         parts = list(pool.map(run_cutoff, cutoffs))
-    out = parts[0]
+    scored = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        scored = scored.unionByName(p)
+    return sweep_report(scored)
+
+
+def sweep_report(scored: DataFrame) -> DataFrame:
+    """Per cutoff and model: Withdrawn precision and recall, accuracy and mean pairwise AUC."""
+    keys = ["cutoff", "model"]
+    m = metrics.classification_metrics(scored, keys)
+    auc = metrics.mean_pairwise_auc(metrics.pairwise_auc(scored, keys), keys)
+    report = m.join(auc, keys).select(
+        "cutoff", "model", F.col("precision").alias("precision_class_1"),
+        F.col("recall").alias("recall_class_1"), "accuracy", "mean_auc")
+    return rename_models(report, HOLDOUT_NAMES)
 
 
 def score_enrolments(tables: CourseTables, t: int = 15, presentation: str = "2021B") -> DataFrame:
