@@ -95,3 +95,14 @@ def test_one_row_per_enrolment_and_single_click_scan(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("student_vle.parquet") == 1
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_repartitioned_inputs_give_the_same_rows(spark, data_dir):
+    tb = CourseTables.read(spark, str(data_dir / "sf0.001"))
+    moved = CourseTables(**{**tb.__dict__, "_small": {}})
+    moved.student_vle = tb.student_vle.repartition(7)
+    moved.student_info = tb.student_info.repartition(3)
+    moved.student_assessment = tb.student_assessment.repartition(5)
+    a = sorted(map(tuple, feature_dataset(tb, 15).collect()), key=str)
+    b = sorted(map(tuple, feature_dataset(moved, 15).collect()), key=str)
+    assert a == b
