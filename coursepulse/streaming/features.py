@@ -26,6 +26,7 @@ from coursepulse.functions.columns import COURSE, ENROLMENT, failed_flag
 from coursepulse.operators import clicks as ck
 from coursepulse.operators import submissions as sb
 from coursepulse.sources.schemas import SCHEMAS
+from coursepulse.sources.tables import broadcast_checked
 from coursepulse.streaming.store import VersionedTable
 
 SITE = [*COURSE, "id_site"]
@@ -82,7 +83,7 @@ def streaming_activity_counts(spark: SparkSession, clicks_folder: str, vle: Data
     out = VersionedTable(spark, output, [*ENROLMENT, "activity_type"])
     catalogue = vle.select(*SITE, "activity_type").where(F.col("activity_type").isNotNull())
     clicks = read_stream(spark, clicks_folder, "student_vle", max_files_per_trigger)
-    agg = (clicks.where(F.col("date") <= t).join(F.broadcast(catalogue), SITE, "inner")
+    agg = (clicks.where(F.col("date") <= t).join(broadcast_checked(catalogue), SITE, "inner")
            .groupBy(*ENROLMENT, "activity_type")
            .agg(F.count(F.lit(1)).alias("type_count"), F.sum("sum_click").alias("type_sum_clicks")))
     run_upserts(agg, out, checkpoint, lambda b: b.select(
@@ -110,7 +111,7 @@ def streaming_submission_features(spark: SparkSession, submissions_folder: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Submission count and passed and failed counts by day t per enrolment, from the submission stream."""
     out = VersionedTable(spark, output, ENROLMENT)
-    deadlines = F.broadcast(sb.assessment_deadlines(assessments, courses))
+    deadlines = broadcast_checked(sb.assessment_deadlines(assessments, courses))
     subs = read_stream(spark, submissions_folder, "student_assessment", max_files_per_trigger)
     failed = failed_flag()
     agg = (subs.where(F.col("date_submitted") <= t).join(deadlines, "id_assessment", "inner")
@@ -147,7 +148,7 @@ def late_click_arrivals(spark: SparkSession, clicks_folder: str, courses: DataFr
     keys = [*COURSE, "lateness_days"]
     out = VersionedTable(spark, output, keys)
     clicks = read_stream(spark, clicks_folder, "student_vle", max_files_per_trigger)
-    agg = (clicks.join(F.broadcast(courses.select(*COURSE, "start_date")), COURSE, "inner")
+    agg = (clicks.join(broadcast_checked(courses.select(*COURSE, "start_date")), COURSE, "inner")
            .withColumn("lateness_days", lateness_days())
            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"), F.sum("sum_click").alias("clicks")))
     run_upserts(agg, out, checkpoint, lambda b: b.select(
