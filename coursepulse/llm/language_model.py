@@ -56,7 +56,8 @@ def document_scores(docs: DataFrame, order: int = 3, min_count: int = 2, id_col:
     blocks = max(6, total // BLOCK_WORDS)
     parts = 1 << max(3, (total // BLOCK_WORDS).bit_length())
     shift = np.uint64(64 - (parts.bit_length() - 1))
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)))
+    dealt = rows.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text",
+                        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block"))
 
     def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         block, out = _Block(pdf["text"], order), []
@@ -95,10 +96,11 @@ def document_scores(docs: DataFrame, order: int = 3, min_count: int = 2, id_col:
             before[at] = n
         ends = np.cumsum(block.sizes)
         sums = np.array([logs[b - n:b].sum() for b, n in zip(ends, block.sizes)])
-        return pd.DataFrame({"doc_id": docs["doc_id"], "n_words": block.sizes, "log_score": sums})
+        return docs[["doc_id", "no_id"]].assign(n_words=block.sizes, log_score=sums)
 
     lists = dealt.groupBy("block").applyInPandas(count, "block long, k int, part long, grams binary, n binary")
     counts = lists.groupBy("k", "part").applyInPandas(add_up, "block long, k int, part long, n binary")
     scored = (dealt.groupBy("block").cogroup(counts.groupBy("block"))
-              .applyInPandas(score, "doc_id long, n_words long, log_score double"))
-    return scored.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
+              .applyInPandas(score, "doc_id long, no_id boolean, n_words long, log_score double"))
+    return scored.select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_words", "log_score",
+                         F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity"))
