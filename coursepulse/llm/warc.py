@@ -38,7 +38,7 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 def record(page_id: int | None, url: str | None, payload: bytes, date: str, refers_to: int | None = None) -> bytes:
     """One WARC record: a response, or a revisit of the record `refers_to` without the payload."""
-    name = "" if page_id is None or page_id != page_id else int(page_id)
+    name = "" if page_id is None else page_id
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     body = http + (payload if refers_to is None else b"")
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{name}")
@@ -138,12 +138,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         def records() -> Iterator[tuple[int | None, bytes]]:
             for pdf in batches:
                 for name, url, payload, to in pdf.itertuples(index=False):
-                    name, to = (None if pd.isna(x) else int(x) for x in (name, to))
+                    name, to = (None if x is None else int(x) for x in (name, to))
                     yield name, record(name, url, bytes(payload), date, None if name is None or name == to else to)
         for data in bundle(records()):
             yield pd.DataFrame({"value": [data]})
 
-    (join_frequent(rows, shared, ["digest"], "n", "page_id").select("page_id", "url", "payload", "refers_to")
+    (join_frequent(rows, shared, ["digest"], "n", "page_id")
+     # ids as text, as pandas would make floats of columns with nulls
+     .select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
      .mapInPandas(build, "value binary").select(F.col("value").cast("string"))
      .write.option("compression", "none").option("lineSep", "\n").text(path))
 
