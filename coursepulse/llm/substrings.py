@@ -2,8 +2,9 @@
 
 A first pass counts all windows of `size` words in a count-min sketch per
 partition. The merged sketch never underestimates, so a window that it counts once
-has no copy. A second pass sends only the others, with 128-bit hashes, to be
-grouped exactly.
+has no copy. A second pass sends only the others to be grouped exactly, by
+96-bit hashes: blocks of documents list their windows, the lists meet by hash, and
+every block learns which of its windows an earlier document has.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from coursepulse.llm.common import packed, sorted_gaps, unpacked
 from coursepulse.llm.words import MULTIPLIERS, run_hashes, word_hashes
@@ -21,21 +22,22 @@ from coursepulse.llm.words import MULTIPLIERS, run_hashes, word_hashes
 #: Counters per sketch row at most, as a power of two. Every task holds one bit per counter and row, 256 MB.
 MOST_COUNTER_BITS = 30
 _SLICE_BITS = 22
-#: Windows that a task takes up at once.
+#: Windows that a task counts at once.
 _CHUNK = 3_000_000
+#: Text in a block of documents, on average.
+BLOCK_BYTES = 12_000_000
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Chunks of all windows: two hashes, document id and first word."""
+    """Two hashes of every window, in chunks."""
     held, n = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
             words = word_hashes(text.as_py())
             if len(words) < size or not doc.is_valid:
                 continue
-            one, two = (run_hashes(words, size, m) for m in MULTIPLIERS)
-            held.append((one, two, np.full(len(one), doc.as_py(), "int64"), np.arange(len(one), dtype="int32")))
-            n += len(one)
+            held.append([run_hashes(words, size, m) for m in MULTIPLIERS])
+            n += len(words)
             if n >= _CHUNK:
                 yield tuple(map(np.concatenate, zip(*held)))
                 held, n = [], 0
@@ -77,45 +79,30 @@ def repeated_counters(docs: DataFrame, size: int, counter_bits: int) -> np.ndarr
     return merged.reshape(2, -1)
 
 
-def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
-    """Runs of words (doc_id, start, stop) that make up all windows also found in a document with a smaller id."""
-    spark = docs.sparkSession
-    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counter_bits = min(MOST_COUNTER_BITS, max(16, (letters // 4).bit_length()))
-    counters = spark.sparkContext.broadcast(repeated_counters(docs, size, counter_bits))
+def _repeated(docs: pd.DataFrame, size: int, counters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The windows of some documents that may have copies, in order: two hashes, row of the document, first word.
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one, two, doc, start in _windows(batches, size):
-            maybe = np.ones(len(one), "bool")
-            for bits, hashes in zip(counters.value, (one, two)):
-                at = hashes >> np.uint64(64 - counter_bits)
-                maybe &= (bits[(at >> np.uint64(3)).astype("int64")] >> (at & np.uint64(7)).astype("uint8")) & 1 == 1
-            one, two, doc, start = (x[maybe] for x in (one, two, doc, start))
-            order = np.lexsort((doc, two, one))
-            one, two, doc, start = (x[order] for x in (one, two, doc, start))
-            first = np.flatnonzero(np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])][:len(one)])
-            # later documents of this task are settled here; only the first of each window must meet other tasks
-            later = doc != np.repeat(doc[first], np.diff(np.r_[first, len(doc)]))
-            d, s = doc[later], start[later]
-            order = np.lexsort((s, d))
-            d, s = d[order], s[order]
-            new = np.flatnonzero(np.r_[True, (d[1:] != d[:-1]) | (s[1:] > s[:-1] + size)][:len(d)])
-            last = np.r_[new[1:], len(d)][:len(new)] - 1
-            open_ = ~later
-            settled = np.r_[np.zeros(open_.sum(), "bool"), np.ones(len(new), "bool")]
-            # settled runs get a key of their own, which spreads them
-            keys = run_hashes(np.r_[d[new].view("uint64"), np.zeros(1, "uint64")], 2) if len(new) else np.zeros(0, "uint64")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[one[open_], keys].view("int64")),
-                 pa.array(np.r_[two[open_], s[new].astype("uint64")].view("int64")), pa.array(np.r_[doc[open_], d[new]]),
-                 pa.array(np.r_[start[open_], s[new]]), pa.array(np.r_[start[open_], s[last]] + np.int32(size)),
-                 pa.array(settled)], ["one", "two", "doc_id", "start", "stop", "settled"])
-
-    rows = docs.mapInArrow(candidates, "one long, two long, doc_id long, start int, stop int, settled boolean")
-    # a window has at most one document from each chunk here, however common it is
-    earliest = F.min("doc_id").over(Window.partitionBy("one", "two", "settled"))
-    return (rows.withColumn("earliest", earliest).filter("settled or earliest < doc_id")
-            .select("doc_id", "start", "stop"))
+    The fifth array marks the first of each kind, the one in the document with the smallest id.
+    """
+    bits = np.uint64(64 - (8 * counters.shape[1]).bit_length() + 1)
+    held = [np.zeros((4, 0), "uint64")]
+    for row, (no_id, text) in enumerate(zip(docs["no_id"], docs["text"])):
+        words = word_hashes(text)
+        if len(words) < size or no_id:
+            continue
+        hashes = [run_hashes(words, size, m) for m in MULTIPLIERS]
+        maybe = np.ones(len(hashes[0]), "bool")
+        for counted, h in zip(counters, hashes):
+            at = h >> bits
+            maybe &= (counted[(at >> np.uint64(3)).astype("int64")] >> (at & np.uint64(7)).astype("uint8")) & 1 == 1
+        start = np.flatnonzero(maybe).astype("uint64")
+        held.append(np.stack([hashes[0][maybe], hashes[1][maybe] >> np.uint64(32), np.full(len(start), row, "uint64"), start]))
+    one, two, row, start = np.concatenate(held, axis=1)
+    row = row.astype("int64")
+    order = np.lexsort((start, docs["doc_id"].to_numpy("int64")[row], two, one))
+    one, two, row, start = one[order], two[order], row[order], start[order].astype("int64")
+    new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])][:len(one)]
+    return one, two, row, start, new
 
 
 def remove_repeated(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,23 +114,64 @@ def remove_repeated(docs: DataFrame, size: int = 13, id_col: str = "doc_id", tex
     none elsewhere; rows that repeat an id count as one document, so repeated rows
     get equal results. Other columns are ignored; no rows give no rows.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    spans = repeated_spans(docs, size).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, text, starts, stops in zip(*batch.columns):
-                words = (text.as_py() or "").encode().split()
-                kept = words
-                if starts.is_valid:
-                    edges = np.zeros(len(words) + 1, "int64")
-                    np.add.at(edges, np.minimum(starts.values.to_numpy(), len(words)), 1)
-                    np.add.at(edges, np.minimum(stops.values.to_numpy(), len(words)), -1)
-                    kept = [words[i] for i in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
-                out.append((doc.as_py(), len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            columns = [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
-
-    return docs.join(spans, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
+    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counter_bits = min(MOST_COUNTER_BITS, max(16, (letters // 4).bit_length()))
+    counters = spark.sparkContext.broadcast(repeated_counters(docs, size, counter_bits))
+    blocks = max(6, letters // BLOCK_BYTES)
+    parts = 1 << max(3, (letters // BLOCK_BYTES).bit_length())
+    shift = np.uint64(64 - (parts.bit_length() - 1))
+    dealt = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text",
+                        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block"))
+
+    def ask(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        one, two, row, _, new = _repeated(pdf, size, counters.value)
+        one, two, doc = one[new], two[new].astype("uint32"), pdf["doc_id"].to_numpy("int64")[row[new]]
+        cuts = np.searchsorted((one >> shift).astype("int64"), np.arange(parts + 1))
+        out = [(key[0], part, packed(sorted_gaps(one[a:b])), packed(two[a:b]), packed(doc[a:b]))
+               for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pd.DataFrame(out, columns=["block", "part", "one", "two", "doc"])
+
+    def settle(pdf: pd.DataFrame) -> pd.DataFrame:
+        # a window has one row from each block at most, however common it is
+        lists = [np.cumsum(unpacked(x, "uint64"), dtype="uint64") for x in pdf["one"]]
+        one = np.concatenate(lists)
+        two = np.concatenate([unpacked(x, "uint32") for x in pdf["two"]])
+        doc = np.concatenate([unpacked(x, "int64") for x in pdf["doc"]])
+        order = np.lexsort((doc, two, one))
+        one, two = one[order], two[order]
+        first = np.flatnonzero(np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
+        earlier = np.empty(len(doc), "bool")
+        earlier[order] = doc[order] > np.repeat(doc[order][first], np.diff(np.r_[first, len(doc)]))
+        ends = np.cumsum([len(x) for x in lists])
+        return pdf[["block", "part"]].assign(earlier=[np.packbits(earlier[b - len(x):b]).tobytes() for x, b in zip(lists, ends)],
+                                             n=[len(x) for x in lists])
+
+    def cut(pdf: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        one, _, row, start, new = _repeated(pdf, size, counters.value)
+        if len(one):
+            answers = answers.sort_values("part")
+            earlier = np.concatenate([np.unpackbits(np.frombuffer(x, "uint8"), count=n) for x, n in zip(answers["earlier"], answers["n"])])
+            doc, kind = pdf["doc_id"].to_numpy("int64")[row], np.cumsum(new) - 1
+            gone = (earlier[kind] == 1) | (doc > doc[new][kind])
+            row, start = row[gone], start[gone]
+        order = np.argsort(row, kind="stable")
+        row, start = row[order], start[order]
+        bounds = np.searchsorted(row, np.arange(len(pdf) + 1))
+        out = []
+        for i, text in enumerate(pdf["text"]):
+            words = (text or "").encode().split()
+            kept = words
+            if bounds[i + 1] > bounds[i]:
+                edges = np.bincount(start[bounds[i]:bounds[i + 1]], minlength=len(words) + 1)
+                edges[size:] -= edges[:-size].copy()
+                kept = [words[j] for j in np.flatnonzero(np.cumsum(edges)[:-1] == 0)]
+            out.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pdf[["doc_id", "no_id"]].assign(**dict(zip(("n_words", "n_removed", "text"), map(list, zip(*out)))))
+
+    asked = dealt.groupBy("block").applyInPandas(ask, "block long, part long, one binary, two binary, doc binary")
+    settled = asked.groupBy("part").applyInPandas(settle, "block long, part long, earlier binary, n long")
+    return (dealt.groupBy("block").cogroup(settled.groupBy("block"))
+            .applyInPandas(cut, "doc_id long, no_id boolean, n_words long, n_removed long, text string")
+            .select(F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id"), "n_words", "n_removed", "text"))
