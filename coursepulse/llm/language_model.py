@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from coursepulse.llm.blocks import block_text, in_blocks
 from coursepulse.llm.common import packed, sorted_gaps, unpacked, word_count
 from coursepulse.llm.words import run_hashes, word_hashes
 
@@ -24,7 +25,7 @@ class _Block:
     """The n-grams of some texts, by order: distinct ones, and for every position which it is."""
 
     def __init__(self, texts: pd.Series, order: int):
-        words = [word_hashes(t) for t in texts]
+        words = [word_hashes(block_text(t)) for t in texts]
         self.sizes = np.array([len(w) for w in words], "int64")
         self.words = np.concatenate([*words, np.zeros(0, "uint64")])
         ends = np.repeat(np.cumsum(self.sizes), self.sizes)
@@ -56,8 +57,7 @@ def document_scores(docs: DataFrame, order: int = 3, min_count: int = 2, id_col:
     blocks = max(6, total // BLOCK_WORDS)
     parts = 1 << max(3, (total // BLOCK_WORDS).bit_length())
     shift = np.uint64(64 - (parts.bit_length() - 1))
-    dealt = rows.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text",
-                        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block"))
+    dealt = in_blocks(rows, blocks)
 
     def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         block, out = _Block(pdf["text"], order), []

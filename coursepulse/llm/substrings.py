@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from coursepulse.llm.blocks import block_text, in_blocks
 from coursepulse.llm.common import packed, sorted_gaps, unpacked
 from coursepulse.llm.words import MULTIPLIERS, run_hashes, word_hashes
 
@@ -33,7 +34,7 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.
     held, n = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
-            words = word_hashes(text.as_py())
+            words = word_hashes((text.as_py() or "").encode())
             if len(words) < size or not doc.is_valid:
                 continue
             held.append([run_hashes(words, size, m) for m in MULTIPLIERS])
@@ -87,7 +88,7 @@ def _repeated(docs: pd.DataFrame, size: int, counters: np.ndarray) -> tuple[np.n
     bits = np.uint64(64 - (8 * counters.shape[1]).bit_length() + 1)
     held = [np.zeros((4, 0), "uint64")]
     for row, (no_id, text) in enumerate(zip(docs["no_id"], docs["text"])):
-        words = word_hashes(text)
+        words = word_hashes(block_text(text))
         if len(words) < size or no_id:
             continue
         hashes = [run_hashes(words, size, m) for m in MULTIPLIERS]
@@ -122,8 +123,7 @@ def remove_repeated(docs: DataFrame, size: int = 13, id_col: str = "doc_id", tex
     blocks = max(6, letters // BLOCK_BYTES)
     parts = 1 << max(3, (letters // BLOCK_BYTES).bit_length())
     shift = np.uint64(64 - (parts.bit_length() - 1))
-    dealt = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text",
-                        F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).alias("block"))
+    dealt = in_blocks(docs, blocks)
 
     def ask(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         one, two, row, _, new = _repeated(pdf, size, counters.value)
@@ -161,7 +161,7 @@ def remove_repeated(docs: DataFrame, size: int = 13, id_col: str = "doc_id", tex
         bounds = np.searchsorted(row, np.arange(len(pdf) + 1))
         out = []
         for i, text in enumerate(pdf["text"]):
-            words = (text or "").encode().split()
+            words = block_text(text).split()
             kept = words
             if bounds[i + 1] > bounds[i]:
                 edges = np.bincount(start[bounds[i]:bounds[i + 1]], minlength=len(words) + 1)

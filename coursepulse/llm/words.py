@@ -8,11 +8,11 @@ import numpy as np
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word of `text`; null has none."""
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text in UTF-8."""
     from xxhash import xxh64_intdigest
 
-    words = (text or "").encode().split()
+    words = text.split()
     return np.fromiter(map(xxh64_intdigest, words), "uint64", len(words))
 
 
