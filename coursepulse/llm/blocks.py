@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _compressed(text: pd.Series) -> pd.Series:
     compress = zstandard.ZstdCompressor(level=1).compress
     return text.map(lambda t: None if t is None else compress(t.encode()))

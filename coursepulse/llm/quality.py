@@ -46,6 +46,9 @@ def text_statistics(text: Column) -> dict[str, Column]:
     }
 
 
+#: Names of the statistics.
+NAMES = ("words", "letters_per_word", "capitals", "digits", "stops", "commas", "bars", "symbols", "distinct_lines")
+
 #: A rule: comparisons (statistic, above, threshold) that must all hold.
 Rule = tuple[tuple[str, bool, float], ...]
 
@@ -117,6 +120,6 @@ def learn_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def quality_scores(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> DataFrame:
     """`docs` with a column `score` from 0 to 1, which replaces one of that name. Null texts score as empty ones."""
-    names = {n: f"_stat_{n}" for n in text_statistics(F.col(text_col))}
-    wide = docs.withColumns({names[n]: c for n, c in text_statistics(F.col(text_col)).items()})
-    return wide.withColumn("score", rules.score({n: F.col(c) for n, c in names.items()})).drop(*names.values())
+    statistics = F.struct(*(c.alias(n) for n, c in text_statistics(F.col(text_col)).items()))
+    # the function's argument is computed once, however many rules read it and wherever the optimizer puts the score
+    return docs.withColumn("score", F.transform(F.array(statistics), lambda s: rules.score({n: s[n] for n in NAMES}))[0])
