@@ -147,8 +147,8 @@ def pairwise_auc(scored: DataFrame, group: Sequence[str] = ("model",),
     ranked = distinct.join(offsets, [*keys, "_range"]).withColumn(
         "_below", F.col("_neg_below") + F.coalesce(F.sum("neg").over(within), F.lit(0)))
     wins = ranked.groupBy(*keys).agg(
-        F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_wins"),
-        F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+        F.sum(F.col("pos").cast("double") * (F.col("_below") + F.col("neg") / 2.0)).alias("_wins"),
+        F.sum("pos").cast("double").alias("_p"), F.sum("neg").cast("double").alias("_n"))
     auc = wins.select(*keys, F.when((F.col("_p") > 0) & (F.col("_n") > 0),
                                     F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("AUC"))
     return (_all_pairs(scored, group, pairs).join(auc, keys, "left")
@@ -176,9 +176,9 @@ def approx_pairwise_auc(scored: DataFrame, group: Sequence[str] = ("model",),
     lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     est = (binned.withColumn("_below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
            .groupBy(*keys).agg(
-               F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)).alias("_wins"),
-               F.sum(F.col("pos") * F.col("neg")).alias("_ties"),
-               F.sum("pos").alias("_p"), F.sum("neg").alias("_n")))
+               F.sum(F.col("pos").cast("double") * (F.col("_below") + F.col("neg") / 2.0)).alias("_wins"),
+               F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_ties"),
+               F.sum("pos").cast("double").alias("_p"), F.sum("neg").cast("double").alias("_n")))
     valid = (F.col("_p") > 0) & (F.col("_n") > 0)
     est = est.select(*keys,
                      F.when(valid, F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("AUC"),

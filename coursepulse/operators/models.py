@@ -67,7 +67,7 @@ def _with_probabilities(df: DataFrame, probs: list[Column], keep: list[str]) ->
 class PenalizedLogisticRegression(Estimator):
     """Multinomial logistic regression with penalty (1/2)|w|^2 on the summed loss, C = 1."""
 
-    def __init__(self, C: float = 1.0, maxIter: int = 100, tol: float = 1e-4):
+    def __init__(self, C: float = 1.0, maxIter: int = 100, tol: float = 1e-6):
         super().__init__()
         self.C = C
         self.maxIter = maxIter
@@ -188,12 +188,18 @@ class KernelApproxSVC(Estimator):
                             standardization=False, maxIter=self.maxIter)
             return svc.fit(part)
 
-        fit_rows = mapped.where(~F.col("_held"))
+        # A class with no row on one side of the split lends all its rows to that side.
+        sides = {(r["label"], r["_held"]) for r in mapped.select("label", "_held").distinct().collect()}
+        labels = {label for label, _ in sides}
+        never_held = [c for c in labels if (c, True) not in sides]
+        always_held = [c for c in labels if (c, False) not in sides]
+        held_rows = mapped.where(F.col("_held") | F.col("label").isin(never_held))
+        fit_rows = mapped.where(~F.col("_held") | F.col("label").isin(always_held))
         jobs = [(p, fit_rows) for p in pairs] + [(p, mapped) for p in pairs]
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             fitted = list(pool.map(fit_pair, jobs))
         calib_svms, final_svms = fitted[:len(pairs)], fitted[len(pairs):]
-        margins = _margins(mapped.where(F.col("_held")), calib_svms)
+        margins = _margins(held_rows, calib_svms)
         calibrator = LogisticRegression(featuresCol="_margins", labelCol="label", family="multinomial",
                                         regParam=1e-4, maxIter=100).fit(margins)
         mapped.unpersist()

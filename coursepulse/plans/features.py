@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from coursepulse.operators import clicks as ck
 from coursepulse.operators import submissions as sb
 from coursepulse.operators.cohort import cohort
+from coursepulse.operators.preprocess import MODEL_ACTIVITY_TYPES
 from coursepulse.sources.tables import CourseTables
 
 INFO_COLUMNS = ["code_module", "code_presentation", "id_student", "gender", "region",
@@ -33,8 +34,26 @@ SUBMISSION_COLUMNS = ["days_until_submission", "submited_assessments_count",
                       "transferred_assessments_count"]
 
 
+def column_types(types: Sequence[str]) -> list[str]:
+    """The names under which activity types appear in column names, unique whatever the case.
+
+    The types that models use keep their names. Another spelling of a name already
+    taken gets the suffix ~2, ~3 and so on, in the order of `types`.
+    """
+    taken = {t.lower() for t in MODEL_ACTIVITY_TYPES}
+    out = []
+    for ty in types:
+        name, n = ty, 2
+        while ty not in MODEL_ACTIVITY_TYPES and name.lower() in taken:
+            name, n = f"{ty}~{n}", n + 1
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def feature_columns(types: Sequence[str]) -> list[str]:
     """Column order of the feature dataset for the given activity types."""
+    types = column_types(types)
     return [*INFO_COLUMNS, "unique_sites", "nan_vle_activity_indicator", "sum_click", "avg_clicks",
             *[ck.count_column(t) for t in types], *[ck.sum_column(t) for t in types],
             *[ck.share_column(t) for t in types], *SUBMISSION_COLUMNS, "date_registration"]
@@ -61,5 +80,4 @@ def feature_dataset(tables: CourseTables, t: int, types: Sequence[str] | None =
     internal = [*INFO_COLUMNS, "unique_sites", "nan_vle_activity_indicator", "sum_click", "avg_clicks",
                 *[ck.type_count(i) for i in range(n)], *[ck.type_sum(i) for i in range(n)],
                 *[ck.type_share(i) for i in range(n)], *SUBMISSION_COLUMNS, "date_registration"]
-    # Display names may differ only in case; rename by position.
     return df.select(*internal).toDF(*feature_columns(types))

@@ -319,22 +319,17 @@ def stratified_folds(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
 
 # Stored summaries -----------------------------------------------------------
 
-# Arrival days folded into one atomic commit when catching up on a backlog.
-CATCH_UP_DAYS_PER_COMMIT = 31
-
-
-def click_totals_merge(spark: SparkSession, path: str,
-                       days_per_commit: int = CATCH_UP_DAYS_PER_COMMIT) -> DataFrame:
+def click_totals_merge(spark: SparkSession, path: str) -> DataFrame:
     """Per-enrolment click summary stored for this input folder, merged day by day of arrival."""
-    root = table_path(spark, "click_totals", hashlib.sha256(path.encode()).hexdigest()[:16])
-    return merge.merge_arrival_days(spark, _tables(spark, path).student_vle, root, days_per_commit)
+    root = table_path(spark, "click_days", hashlib.sha256(path.encode()).hexdigest()[:16])
+    return merge.merge_arrival_days(spark, _tables(spark, path).student_vle, root)
 
 
 # Loading and input checks ---------------------------------------------------
 
-def load_course_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Validated typed copies of the tables in `path`, written under the shared work folder."""
-    output = table_path(spark, "typed_tables", hashlib.sha256(path.encode()).hexdigest()[:16])
+def load_course_tables(spark: SparkSession, path: str, fmt: str = "parquet", output: str | None = None) -> DataFrame:
+    """Validated typed copies of the tables in `path`, written to `output` or under the shared work folder."""
+    output = output or table_path(spark, "typed_tables", hashlib.sha256(path.encode()).hexdigest()[:16])
     return loading.load_course_tables(spark, path, output, fmt)
 
 

@@ -56,12 +56,12 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def score(fitted_pipeline, df: DataFrame) -> DataFrame:
-    """Apply a fitted (preprocessing, model) pair; flat probability columns."""
+    """Apply a fitted (preprocessing, model) pair; flat probability columns, 0 for classes the model never saw."""
     prep, model = fitted_pipeline
     out = model.transform(prep.transform(df).select(*ENROLMENT, "label", "features"))
     probs = vector_to_array(F.col("probability"))
     return out.select(*ENROLMENT, "label", F.col("prediction").cast("double"),
-                      *[probs[c].alias(f"prob_class_{c}") for c in CLASSES])
+                      *[F.coalesce(F.get(probs, F.lit(c)), F.lit(0.0)).alias(f"prob_class_{c}") for c in CLASSES])
 
 
 def fit_models(train: DataFrame, names: Sequence[str], prep=None, model_params=None):

@@ -57,15 +57,16 @@ def duplicate_keys(rows: DataFrame, table: str) -> int:
 
 
 def load_course_tables(spark: SparkSession, source: str, output: str, fmt: str = "parquet") -> DataFrame:
-    """Load the seven tables from `source` into `output`; one row of counts per table."""
-    prepared = {t: checked(read_raw(spark, source, t, fmt), t) for t in TABLE_NAMES}
+    """Load the seven tables from `source` into `output`, a folder that the feature jobs read; one row of counts per table."""
+    raw = {t: read_raw(spark, source, t, fmt) for t in TABLE_NAMES}
+    prepared = {t: checked(rows, t) for t, rows in raw.items()}
     for t in UNIQUE_KEYS:
         n = duplicate_keys(prepared[t], t)
         if n:
             raise DuplicateKeyError(f"{t}: {n} repeated keys on {UNIQUE_KEYS[t]}")
     counts = []
     for t, rows in prepared.items():
-        good = os.path.join(output, t)
+        good = os.path.join(output, f"{t}.parquet")
         bad = os.path.join(output, "_rejected", t)
         rows.where(F.col("_reason").isNull()).drop("_reason", "_raw").write.mode("overwrite").parquet(good)
         (rows.where(F.col("_reason").isNotNull())
@@ -73,6 +74,6 @@ def load_course_tables(spark: SparkSession, source: str, output: str, fmt: str =
          .write.mode("overwrite").parquet(bad))
         written = spark.read.parquet(good).count()
         rejected = spark.read.parquet(bad).count()
-        counts.append((t, written + rejected, written, rejected))
+        counts.append((t, raw[t].count(), written, rejected))
     return spark.createDataFrame(counts, "table_name string, rows_read long, rows_written long, "
                                          "rows_rejected long")

@@ -1,15 +1,12 @@
 """A stored per-enrolment click summary, kept current by merging arrival days.
 
-The click log is taken in batches, one per calendar day of `logged_at` (UTC),
-oldest first. Each commit folds one or more consecutive pending days into the
-stored summary: the days' clicks are aggregated per enrolment (combined before
-the shuffle, so a hot enrolment costs one row per task) and merged with the
-stored rows by key. Counts and sums add, first and last day take min and max.
-The new summary and the list of merged days are written together as one
-version with a commit marker (see `store.VersionedTable`), so a merge is
-atomic: an interrupted run leaves the previous version in force, and a rerun
-skips days already recorded. Merging several days per commit gives the same
-table as merging them one by one, because every combination is associative.
+The click log is taken in batches, one per calendar day of `logged_at` (UTC).
+Every day has a stored summary of its own, with its number of rows and clicks in a
+ledger. A run compares the ledger with the log and replaces the summaries of all
+days that are new or have changed, so rows that reach a day late count once and days that
+left the log count no more. Summaries and ledger are written together as one
+version with a commit marker (see `store.VersionedTable`): an interrupted run leaves
+the previous version in force. The totals per enrolment add up the days.
 """
 
 from __future__ import annotations
@@ -31,65 +28,45 @@ def arrival_day() -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
 
 
-def summarise(clicks: DataFrame) -> DataFrame:
-    return clicks.groupBy(*ENROLMENT).agg(
+def summarise(clicks: DataFrame, keys: list[str] = ENROLMENT) -> DataFrame:
+    return clicks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("sum_click").cast("long").alias("total_clicks"),
         F.min("date").alias("first_day"), F.max("date").alias("last_day"),
         F.max("logged_at").alias("last_logged_at"))
 
 
-def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Merge two summaries by key."""
-    o, n = old.alias("o"), new.alias("n")
-    joined = o.join(n, ENROLMENT, "full_outer")
+def merge_arrival_days(spark: SparkSession, clicks: DataFrame, root: str) -> DataFrame:
+    """Bring the summaries stored at `root` up to date with `clicks` and return the totals per enrolment.
 
-    def add(c):
-        return (F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"n.{c}"), F.lit(0))).cast("long")
-
-    return joined.select(
-        *ENROLMENT, add("n_records").alias("n_records"), add("total_clicks").alias("total_clicks"),
-        F.least(F.col("o.first_day"), F.col("n.first_day")).alias("first_day"),
-        F.greatest(F.col("o.last_day"), F.col("n.last_day")).alias("last_day"),
-        F.greatest(F.col("o.last_logged_at"), F.col("n.last_logged_at")).alias("last_logged_at"))
-
-
-def merged_days(table: VersionedTable) -> set:
-    days = table.side_table("days")
-    return set() if days is None else {r[0] for r in days.collect()}
-
-
-def merge_arrival_days(spark: SparkSession, clicks: DataFrame, root: str,
-                       days_per_commit: int = 1) -> DataFrame:
-    """Merge every not yet merged arrival day of `clicks` into the summary stored at `root`.
-
-    A day is merged once, so `clicks` should hold only days that are closed
-    (all of their rows have arrived).
-
-    Returns the final summary table. The list of arrival days is bounded by the
-    calendar span of the log, so it is read to the driver to plan the commits.
+    The calendar span of the log bounds the list of days, so it is read to the driver.
     """
-    table = VersionedTable(spark, root, ENROLMENT)
-    dated = clicks.withColumn("_arrival", arrival_day())
-    all_days = sorted(r[0] for r in dated.select("_arrival").distinct().collect())
-    done = merged_days(table)
-    pending = [d for d in all_days if d not in done]
-    versions = table.versions()
-    version = versions[-1] if versions else 0
-    for i in range(0, len(pending), days_per_commit):
-        group = pending[i:i + days_per_commit]
-        # The time range lets the scan skip files and row groups outside the days.
-        lo = (group[0] - EPOCH).days * 86_400
-        hi = ((group[-1] - EPOCH).days + 1) * 86_400
-        in_range = ((F.col("logged_at") >= F.timestamp_seconds(F.lit(lo)))
-                    & (F.col("logged_at") < F.timestamp_seconds(F.lit(hi))))
-        batch = summarise(dated.where(in_range & F.col("_arrival").isin(group)))
+    table = VersionedTable(spark, root, [*ENROLMENT, "arrival_day"])
+    dated = clicks.withColumn("arrival_day", arrival_day())
+    found = dated.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"), F.sum("sum_click").alias("clicks"))
+    now = {r["arrival_day"]: (r["n"], r["clicks"]) for r in found.collect()}
+    ledger = table.side_table("days")
+    before = {} if ledger is None else {r["arrival_day"]: (r["n"], r["clicks"]) for r in ledger.collect()}
+    changed = sorted(d for d, size in now.items() if before.get(d) != size)
+    if changed or before.keys() - now.keys():
         current = table.read()
-        summary = batch if current is None else combine(current, batch)
-        done |= set(group)
-        days = spark.createDataFrame([(d,) for d in sorted(done)], "arrival_day date")
-        version += 1
-        table.commit(version, summary.select(*SUMMARY_COLUMNS), {"days": days})
-    result = table.read()
-    if result is None:
-        return summarise(clicks.limit(0)).select(*SUMMARY_COLUMNS)
-    return result
+        summary = summarise(dated.where(F.col("arrival_day").isin(changed) & _between(changed)), [*ENROLMENT, "arrival_day"])
+        if current is not None:
+            kept = [d for d in now if d not in changed]
+            summary = summary.unionByName(current.where(F.col("arrival_day").isin(kept)))
+        versions = table.versions()
+        days = spark.createDataFrame([(d, *size) for d, size in sorted(now.items())], "arrival_day date, n long, clicks long")
+        table.commit((versions[-1] if versions else 0) + 1, summary, {"days": days})
+    stored = table.read()
+    return (summarise(clicks.limit(0)) if stored is None else stored.groupBy(*ENROLMENT).agg(
+        F.sum("n_records").alias("n_records"), F.sum("total_clicks").alias("total_clicks"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.max("last_logged_at").alias("last_logged_at"))).select(*SUMMARY_COLUMNS)
+
+
+def _between(days: list[datetime.date]) -> F.Column:
+    """Range of `logged_at` around the days, which lets the scan skip files and row groups."""
+    if not days:
+        return F.lit(False)
+    first, last = ((d - EPOCH).days * 86_400 for d in (days[0], days[-1]))
+    return ((F.col("logged_at") >= F.timestamp_seconds(F.lit(first)))
+            & (F.col("logged_at") < F.timestamp_seconds(F.lit(last + 86_400))))

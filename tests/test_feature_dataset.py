@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from coursepulse.plans import queries as q
 from coursepulse.plans.features import feature_dataset
 from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.sources.tables import CourseTables
@@ -106,3 +107,12 @@ def test_repartitioned_inputs_give_the_same_rows(spark, data_dir):
     a = sorted(map(tuple, feature_dataset(tb, 15).collect()), key=str)
     b = sorted(map(tuple, feature_dataset(moved, 15).collect()), key=str)
     assert a == b
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feature_dataset_can_be_stored(spark, data_dir, tmp_path, folder):
+    features = q.feature_dataset(spark, str(data_dir / folder))
+    features.write.parquet(str(tmp_path / "features"))
+    stored = spark.read.parquet(str(tmp_path / "features"))
+    assert stored.columns == features.columns
+    assert "oucontent_count" in stored.columns and len({c.lower() for c in stored.columns}) == len(stored.columns)

@@ -15,9 +15,9 @@ def test_input_quality_report_matches_sql(spark, data_dir, folder):
 
 def test_click_totals_merge_matches_sql_and_is_idempotent(spark, data_dir):
     path = data_dir / "sf0.001"
-    first = q.click_totals_merge(spark, str(path), days_per_commit=64)
+    first = q.click_totals_merge(spark, str(path))
     assert_same(first, path, oracle_text("click_totals_merge"))
-    again = q.click_totals_merge(spark, str(path), days_per_commit=64)
+    again = q.click_totals_merge(spark, str(path))
     assert sorted(first.collect()) == sorted(again.collect())
 
 
@@ -58,7 +58,9 @@ def test_load_rejects_bad_rows_and_repeated_keys(spark, tmp_path):
     assert reasons == {"bad_module_presentation_length"}
     again = loading.load_course_tables(spark, str(src), str(tmp_path / "out"), fmt="csv")
     assert sorted(again.collect()) == sorted(out.collect())
-    assert spark.read.parquet(str(tmp_path / "out" / "student_vle")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "out" / "student_vle.parquet")).count() == 2
+    features = q.feature_dataset(spark, str(tmp_path / "out")).collect()
+    assert [(r["id_student"], r["sum_click"], r["quiz_count"]) for r in features] == [(1, 4, 2)]
 
     (src / "vle.csv").write_text("id_site,code_module,code_presentation,activity_type,week_from,week_to\n"
                                  "1,A,P,quiz,,\n1,A,P,url,,\n")
@@ -76,10 +78,9 @@ def test_click_totals_merge_resumes_after_partial_run(spark, data_dir, tmp_path)
     path = data_dir / "sf0.001"
     clicks = read_table(spark, str(path), "student_vle")
     root = str(tmp_path / "summary")
-    # A day is merged once, so the earlier run must end at a day boundary.
-    middle = clicks.agg(F.percentile_approx(F.unix_micros("logged_at"), 0.5)).collect()[0][0]
-    cut = middle - middle % 86_400_000_000
+    # The earlier run ends within a day, so rows reach a day that was merged before.
+    cut = clicks.agg(F.percentile_approx(F.unix_micros("logged_at"), 0.5)).collect()[0][0]
     early = clicks.where(F.unix_micros("logged_at") < cut)
-    merge_arrival_days(spark, early, root, days_per_commit=100)
-    final = merge_arrival_days(spark, clicks, root, days_per_commit=100)
+    merge_arrival_days(spark, early, root)
+    final = merge_arrival_days(spark, clicks, root)
     assert_same(final, path, oracle_text("click_totals_merge"))
