@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from coursepulse.llm.common import HOT_KEYS, checkpointed, join_frequent
 
-TABLES = 6
-PROJECTIONS = 6
-PROBES = 24
+TABLES = 8
+PROJECTIONS = 5
+PROBES = 40
 #: Width of a cell in standard deviations of a projection.
-WIDTH = 2.0
+WIDTH = 2.5
 #: Vectors of a bucket that one task compares.
 BUCKET_ROWS = 20_000
 
