@@ -3,6 +3,7 @@
 * Random forest: MLlib's forest with bootstrap samples, Gini impurity, the
   square root of the inputs tried per split, and the deepest trees MLlib
   allows (depth 30); probabilities are the mean of the trees' leaf shares.
+  It is grown from about 200,000 train rows at most by default.
 * Boosted trees: MLlib's gradient-boosted trees are binary, so one model per
   class is fitted against the rest (concurrently), and the three probabilities
   are normalised to sum to 1.
@@ -89,6 +90,25 @@ def random_forest(num_trees: int = 500, seed: int = 42) -> RandomForestClassifie
                                   seed=seed)
 
 
+class BoundedForest(Estimator):
+    """A random forest grown from about `max_rows` rows at most, so that its trees fit into memory.
+
+    Fully grown trees have nearly a leaf per row. Where there are more rows, a
+    seeded hash of their inputs draws the same share of every class.
+    """
+
+    def __init__(self, num_trees: int = 500, seed: int = 42, max_rows: int = 200_000):
+        super().__init__()
+        self.num_trees, self.seed, self.max_rows = num_trees, seed, max_rows
+
+    def _fit(self, df: DataFrame):
+        n = df.count()
+        if n > self.max_rows:
+            drawn = F.pmod(F.xxhash64(F.lit(self.seed), vector_to_array(F.col("features"))), F.lit(1 << 40))
+            df = df.where(drawn < int(self.max_rows / n * (1 << 40)))
+        return random_forest(self.num_trees, self.seed).fit(df)
+
+
 class OneVsRestBoostedTrees(Estimator):
     """Gradient-boosted trees, one binary model per class, probabilities normalised."""
 
@@ -148,7 +168,8 @@ def _fourier_map(weights: np.ndarray, offsets: np.ndarray):
 class KernelApproxSVC(Estimator):
     """Gaussian-kernel SVM, approximated; see the module docstring.
 
-    gamma defaults to 1 / (d * variance of all train matrix entries).
+    gamma defaults to 1 / (d * variance of all train matrix entries). The train
+    rows need at least two classes; one that they lack gets no probability.
     """
 
     def __init__(self, C: float = 1.0, n_components: int = 400, gamma: float | None = None,
@@ -177,7 +198,6 @@ class KernelApproxSVC(Estimator):
                            (F.pmod(F.xxhash64(F.lit(self.seed), arr), F.lit(1000))
                             < int(self.holdout_share * 1000)).alias("_held"))
         mapped = mapped.persist()
-        pairs = [(a, b) for i, a in enumerate(self.classes) for b in self.classes[i + 1:]]
 
         def fit_pair(args):
             (a, b), rows = args
@@ -195,6 +215,8 @@ class KernelApproxSVC(Estimator):
         always_held = [c for c in labels if (c, False) not in sides]
         held_rows = mapped.where(F.col("_held") | F.col("label").isin(never_held))
         fit_rows = mapped.where(~F.col("_held") | F.col("label").isin(always_held))
+        present = [c for c in self.classes if c in labels]
+        pairs = [(a, b) for i, a in enumerate(present) for b in present[i + 1:]]
         jobs = [(p, fit_rows) for p in pairs] + [(p, mapped) for p in pairs]
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             fitted = list(pool.map(fit_pair, jobs))
@@ -244,7 +266,7 @@ MODEL_NAMES = ["random_forest", "boosted_trees", "svm", "logistic_regression"]
 def make_model(name: str, **params) -> Estimator:
     """A fresh, unfitted classifier by name."""
     if name == "random_forest":
-        return random_forest(**params)
+        return BoundedForest(**params)
     if name == "boosted_trees":
         return OneVsRestBoostedTrees(**params)
     if name == "svm":

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from coursepulse.operators.models import (
+    BoundedForest,
     KernelApproxSVC,
     OneVsRestBoostedTrees,
     PenalizedLogisticRegression,
@@ -65,3 +66,22 @@ def test_svm_separates_rings_where_a_linear_model_cannot(spark):
     linear = PenalizedLogisticRegression().fit(df).transform(df)
     acc = linear.where(F.col("label") == F.col("prediction")).count() / df.count()
     assert acc < 0.8
+
+
+@pytest.mark.parametrize("rare_rows", [0, 1, 3])
+def test_svm_copes_with_a_rare_or_missing_class(spark, rare_rows):
+    df = _blobs(spark)
+    rare = df.where("label = 2").limit(rare_rows)
+    train = df.where("label < 2").unionByName(rare)
+    scored = KernelApproxSVC(n_components=50).fit(train).transform(df.where("label < 2"))
+    _check(scored, 0.9)
+
+
+def test_bounded_forest_draws_every_class_and_scores_all_rows(spark):
+    df = _blobs(spark, n=600)
+    model = BoundedForest(num_trees=10, max_rows=150).fit(df)
+    scored = model.transform(df)
+    assert scored.count() == 600
+    _check(scored, 0.9)
+    # a fully grown tree has at most one leaf for each row it is grown from
+    assert max(t.numNodes for t in model.trees) < 2 * 200
