@@ -4,9 +4,8 @@
   square root of the inputs tried per split, and the deepest trees MLlib
   allows (depth 30); probabilities are the mean of the trees' leaf shares.
   It is grown from about 200,000 train rows at most by default.
-* Boosted trees: MLlib's gradient-boosted trees are binary, so one model per
-  class is fitted against the rest (concurrently), and the three probabilities
-  are normalised to sum to 1.
+* Boosted trees: 500 rounds of one tree of depth 3 per class, by our own estimator,
+  as MLlib's is binary.
 * Support vector classifier with a Gaussian kernel: approximated at scale with
   random Fourier features (Rahimi and Recht, 2007), one linear SVM per pair of
   classes, and a multinomial logistic calibration fitted on the pairwise
@@ -28,7 +27,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
@@ -39,6 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coursepulse.functions.columns import CLASSES
+from coursepulse.operators.boosting import BoostedTrees
+from coursepulse.operators.splits import drawn_rows
 
 MAX_TREE_DEPTH = 30
 
@@ -102,54 +102,7 @@ class BoundedForest(Estimator):
         self.num_trees, self.seed, self.max_rows = num_trees, seed, max_rows
 
     def _fit(self, df: DataFrame):
-        n = df.count()
-        if n > self.max_rows:
-            drawn = F.pmod(F.xxhash64(F.lit(self.seed), vector_to_array(F.col("features"))), F.lit(1 << 40))
-            df = df.where(drawn < int(self.max_rows / n * (1 << 40)))
-        return random_forest(self.num_trees, self.seed).fit(df)
-
-
-class OneVsRestBoostedTrees(Estimator):
-    """Gradient-boosted trees, one binary model per class, probabilities normalised."""
-
-    def __init__(self, maxIter: int = 500, maxDepth: int = 3, stepSize: float = 0.1, seed: int = 42,
-                 classes=CLASSES):
-        super().__init__()
-        self.maxIter, self.maxDepth, self.stepSize, self.seed = maxIter, maxDepth, stepSize, seed
-        self.classes = list(classes)
-
-    def _fit(self, df: DataFrame) -> "OneVsRestBoostedTreesModel":
-        data = df.select("features", *[(F.col("label") == c).cast("double").alias(f"_is{c}")
-                                       for c in self.classes])
-
-        def fit_one(c):
-            gbt = GBTClassifier(featuresCol="features", labelCol=f"_is{c}", maxIter=self.maxIter,
-                                maxDepth=self.maxDepth, stepSize=self.stepSize, lossType="logistic",
-                                subsamplingRate=1.0, featureSubsetStrategy="all",
-                                checkpointInterval=10, seed=self.seed + c)
-            return gbt.fit(data)
-
-        with ThreadPoolExecutor(max_workers=len(self.classes)) as pool:
-            models = list(pool.map(fit_one, self.classes))
-        return OneVsRestBoostedTreesModel(models)
-
-
-class OneVsRestBoostedTreesModel(Model):
-    def __init__(self, models):
-        super().__init__()
-        self.models = models
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        keep = list(df.columns)
-        out = df
-        for c, m in enumerate(self.models):
-            m = m.copy()
-            m.setFeaturesCol("features").setProbabilityCol(f"_prob{c}").setRawPredictionCol(
-                f"_raw{c}").setPredictionCol(f"_pred{c}")
-            out = m.transform(out).withColumn(f"_p{c}", vector_to_array(F.col(f"_prob{c}"))[1])
-        total = sum((F.col(f"_p{c}") for c in range(len(self.models))), F.lit(0.0))
-        probs = [F.col(f"_p{c}") / total for c in range(len(self.models))]
-        return _with_probabilities(out, probs, keep)
+        return random_forest(self.num_trees, self.seed).fit(drawn_rows(df, self.max_rows, self.seed))
 
 
 def _fourier_map(weights: np.ndarray, offsets: np.ndarray):
@@ -268,7 +221,7 @@ def make_model(name: str, **params) -> Estimator:
     if name == "random_forest":
         return BoundedForest(**params)
     if name == "boosted_trees":
-        return OneVsRestBoostedTrees(**params)
+        return BoostedTrees(**params)
     if name == "svm":
         return KernelApproxSVC(**params)
     if name == "logistic_regression":

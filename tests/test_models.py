@@ -7,10 +7,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from coursepulse.operators import boosting
+from coursepulse.operators.boosting import BoostedTrees
 from coursepulse.operators.models import (
     BoundedForest,
     KernelApproxSVC,
-    OneVsRestBoostedTrees,
     PenalizedLogisticRegression,
     random_forest,
 )
@@ -52,7 +53,7 @@ def _check(scored, min_accuracy):
 @pytest.mark.parametrize("make", [
     lambda: PenalizedLogisticRegression(),
     lambda: random_forest(num_trees=20),
-    lambda: OneVsRestBoostedTrees(maxIter=5),
+    lambda: BoostedTrees(rounds=5),
     lambda: KernelApproxSVC(n_components=100),
 ])
 def test_models_fit_separable_blobs(spark, make):
@@ -85,3 +86,22 @@ def test_bounded_forest_draws_every_class_and_scores_all_rows(spark):
     _check(scored, 0.9)
     # a fully grown tree has at most one leaf for each row it is grown from
     assert max(t.numNodes for t in model.trees) < 2 * 200
+
+
+def test_boosted_trees_are_the_same_in_one_task_and_distributed(spark, monkeypatch):
+    df = _rings(spark)
+    one = BoostedTrees(rounds=30).fit(df)
+    _check(one.transform(df), 0.95)
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    monkeypatch.setattr(boosting, "STORED_EVERY", 2)
+    spread = BoostedTrees(rounds=5).fit(df.repartition(3))
+    assert len(spread.grown) == 5
+    for a, b in zip(one.grown, spread.grown):
+        assert abs(a.value - b.value).max() < 1e-9
+
+
+def test_boosted_trees_without_a_class_give_it_no_probability(spark):
+    df = _blobs(spark)
+    scored = BoostedTrees(rounds=20).fit(df.where("label < 2")).transform(df.where("label < 2"))
+    _check(scored, 0.95)
+    assert scored.agg(F.max(vector_to_array("probability")[2])).first()[0] == 0.0
