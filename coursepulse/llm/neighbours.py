@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from coursepulse.llm.common import HOT_KEYS, checkpointed, join_frequent
 
 TABLES = 8
-PROJECTIONS = 5
+PROJECTIONS = 8
 PROBES = 40
-#: Width of a cell in standard deviations of a projection.
+#: Width of a cell in standard deviations of a projection, which is 1 for unit vectors in any number of dimensions.
 WIDTH = 2.5
 #: Vectors of a bucket that one task compares.
 BUCKET_ROWS = 20_000
@@ -56,7 +56,7 @@ class PStableHash:
 
     def __init__(self, dimensions: int, seed: int, projections: int = PROJECTIONS, tables: int = TABLES):
         rng = np.random.default_rng(seed)
-        self.lines = rng.standard_normal((tables, dimensions, projections)) * dimensions ** 0.5 / WIDTH
+        self.lines = rng.standard_normal((tables, dimensions, projections)) / WIDTH
         self.shift = rng.random((tables, projections))
         self.sets = perturbations(projections, PROBES)
         self.mix = rng.integers(1, 1 << 62, projections) * 2 + 1

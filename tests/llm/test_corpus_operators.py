@@ -187,6 +187,16 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_buckets_hold_the_nearest():
+    """The tables alone find neighbours, also far ones in many dimensions."""
+    vectors = np.random.default_rng(2).normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hashing = neighbours.PStableHash(64, 0)
+    own, probed = hashing.buckets(vectors), hashing.buckets(vectors[:100], neighbours.PROBES)
+    found = [[(own[j, :, 0, None] == probed[q]).any() for j in np.argsort(-(vectors @ vectors[q]))[1:6]] for q in range(100)]
+    assert np.mean(found) >= 0.9
+
+
 def test_quality_on_held_out_labels(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet")).select("doc_id", "text")
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet"))
