@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from coursepulse.llm.common import checkpointed, word_count
 
-#: Words that the knapsack fits exactly; more are first brought down to this.
+#: Words that the knapsack fits exactly; more are first brought down to this where items are small enough.
 EXACT_WORDS = 1 << 16
 #: Parts by hash into which the documents of one source and length are divided.
 PARTS = 1024
@@ -58,13 +58,31 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     taken[sizes == 0] = counts[sizes == 0]
     order = np.random.default_rng(seed).permutation(np.flatnonzero(sizes > 0))
     left = budget - int(sizes @ taken)
-    one_more = order[taken[order] < counts[order]]
-    one_more = one_more[np.cumsum(sizes[one_more]) <= left - EXACT_WORDS // 2]
-    taken[one_more] += 1
-    left -= int(sizes[one_more].sum())
+    # fill up with what fits; at first some room stays, so that the knapsack has a choice
+    for room in (EXACT_WORDS // 2, 0):
+        while left > EXACT_WORDS:
+            free = np.where((sizes > 0) & (sizes <= left - room), counts - taken, 0)
+            words = int(sizes @ free)
+            if words == 0:
+                break
+            more = np.minimum((free * min(1.0, (left - room) / words)).astype("int64"), free)
+            taken += more
+            left -= int(sizes @ more)
+            for i in order[free[order] > more[order]]:
+                if sizes[i] <= left - room:
+                    taken[i] += 1
+                    left -= int(sizes[i])
+    if left > EXACT_WORDS:  # every free item is larger than what is left: one of them may take the place of others
+        free = np.flatnonzero(taken < counts)
+        one = free[np.argmin(sizes[free])]
+        other = taken - fit_budget(sizes, np.where(sizes > 0, taken, 0), int(sizes[one]) - left, seed)
+        other[one] += 1
+        if abs(budget - int(sizes @ other)) < left:
+            return other
+        return taken
     # bounded knapsack: `by` holds the first lot that reached each sum
-    width = 2 * min(left, 2 * EXACT_WORDS) + 1
-    goal = width // 2
+    width = 2 * left + 1
+    goal = left
     by = np.full(width, -1, "int32")
     by[0] = 0
     lots = [(0, 0)]

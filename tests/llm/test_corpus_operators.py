@@ -143,6 +143,15 @@ def test_mix_meets_targets(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_budget_is_filled_past_long_documents():
+    sizes, counts = np.array([100, 1_000_000]), np.array([100_000, 1])
+    assert sizes @ mixing.fit_budget(sizes, counts, 5_500_000, 0) == 5_500_000
+    sizes, counts = np.array([7, 90, 150_000, 400_000, 3_000_000]), np.array([9000, 70_000, 5, 3, 2])
+    for budget in range(100_000, 14_000_000, 700_001):
+        taken = mixing.fit_budget(sizes, counts, budget, 0)
+        assert (taken >= 0).all() and (taken <= counts).all() and abs(sizes @ taken - budget) <= 90
+
+
 def test_document_scores(docs, rows, empty):
     words = {i: (t or "").encode().split() for i, t, *_ in rows}
     counts = Counter(g for w in words.values() for k in (1, 2, 3) for g in zip(*(w[i:] for i in range(k))))
