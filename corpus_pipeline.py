@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from coursepulse.llm import exact_dedup, mixing, quality, queries, simhash
-from coursepulse.llm.common import stored
+from coursepulse.llm.common import checkpointed, stored
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,16 +20,28 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.quality_scores(whole, rules).filter(F.col("score") >= queries.GOOD).select("row.*")
 
 
+def _keyed(docs: DataFrame, name: str) -> DataFrame:
+    """`docs` as a column `row` beside a unique `key`, stored so that the keys stay; ids may repeat or be null."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), name)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, the one with the largest id; documents without an id stay."""
-    copies = exact_dedup.exact_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of rows with the same text, one with the largest id."""
+    rows = _keyed(docs, "exact-deduplication-keys")
+    found = exact_dedup.exact_duplicates(rows.select(F.struct("row.doc_id", "key").alias("doc_id"), "row.text"))
+    copies = found.filter("not kept").select("doc_id.key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id; documents without an id stay."""
-    copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates, one row with the smallest id; rows without an id come last."""
+    rows = _keyed(docs, "near-duplicate-keys")
+    groups = checkpointed(simhash.near_duplicates(rows.select("key", "row.text"), id_col="key")
+                          .select(F.col("doc_id").alias("key"), "component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")
+    kept = groups.join(rows.select("key", "row.doc_id"), "key").groupBy("component_id").agg(first).select("first.key")
+    copies = groups.select("key").join(kept, "key", "left_anti")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

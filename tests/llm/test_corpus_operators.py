@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from coursepulse.llm import (exact_dedup, language_model, mixing, neighbours, packing, personal_data, quality, simhash,
                              substrings, warc)
 
@@ -53,6 +54,18 @@ def test_exact_duplicates(docs, rows, empty):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_one_row_stays_of_copies_whatever_their_ids(spark):
+    # made-up rows: repeated ones, copies without an id, and different texts under one id
+    near = " ".join(f"w{i}" for i in range(400))
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "e f g h"), (None, "e f g h"), (2, "i j k l"), (3, "i j k l"), (2, "m n o p"),
+            (7, near), (7, near), (8, near.upper()), (None, near.upper()), (8, "q r s t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    others = [(1, "a b c d"), (2, "m n o p"), (8, "q r s t"), (None, "e f g h")]
+    assert Counter(map(tuple, exact.collect())) == Counter([*others, (3, "i j k l"), (7, near), (8, near.upper())])
+    assert Counter(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect())) == Counter([*others, (2, "i j k l"), (7, near)])
+
+
 def test_packing_is_gapless_and_whole(docs, rows, empty):
     from tokenizers import Tokenizer
 
