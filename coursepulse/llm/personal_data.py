@@ -9,7 +9,6 @@ script and letter case, and for given names the gender that the form of address
 
 from __future__ import annotations
 
-import functools
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -49,9 +48,11 @@ def _number(key: Column, at: Column | int, below: int) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(at).cast("int") if isinstance(at, int) else at.cast("int")), F.lit(below)).cast("int")
 
 
-def _pick(words: str, key: Column, at: int) -> Column:
+def _joined(words: str, key: Column, n: Column, between: str = "") -> Column:
+    """`n` of `words` drawn from `key`."""
     choices = words.split()
-    return F.element_at(F.array(*map(F.lit, choices)), _number(key, at, len(choices)) + 1)
+    picked = F.transform(F.sequence(F.lit(0), n.cast("int") - 1), lambda i: F.element_at(F.array(*map(F.lit, choices)), _number(key, i, len(choices)) + 1))
+    return F.array_join(picked, between)
 
 
 def _scrambled(text: Column, key: Column) -> Column:
@@ -106,7 +107,7 @@ def described(entity: Column) -> Column:
 
 
 def surrogate(kind: Column, name: Column, secret: str, attempt: Column) -> Column:
-    """The surrogate of an entity's shared form; later attempts give others, from the fifth on longer ones."""
+    """The surrogate of an entity's shared form; later attempts give others, for e-mail addresses and names also longer ones."""
     key = F.sha2(F.concat_ws("\n", F.lit(secret), kind, name, attempt.cast("string")), 256)
     more = F.substring(key, F.lit(1), F.greatest(attempt - 4, F.lit(0)))
     local, domain = F.substring_index(name, "@", 1), F.substring_index(name, "@", -1)
@@ -120,16 +121,12 @@ def surrogate(kind: Column, name: Column, secret: str, attempt: Column) -> Colum
                                             _scrambled(F.regexp_replace(domain, "\\.[^.]*$", ""), F.concat(key, F.lit("@"))), F.lit(".example")))
            .when(kind == "card", card).when(kind == "phone", phone)
            .when(kind == "address", F.concat_ws(".", F.lit("10"), *octets)))
+    # names of more parts once shorter ones are taken, so that there are always enough
+    parts = F.when(attempt > 2, attempt).when(attempt > 0, 2).otherwise(1)
     for (script, gender), names in GIVEN_NAMES.items():
-        first = _pick(names, key, 0)
-        # pairs of names once single ones are taken
-        both = F.when(attempt > 0, F.concat_ws("-", first, _pick(names, key, 1))).otherwise(first)
-        third = F.when(attempt > 2, F.concat_ws("-", both, _pick(names, key, 2))).otherwise(both)
-        out = out.when(kind == f"given {script} {gender}", third)
+        out = out.when(kind == f"given {script} {gender}", _joined(names, key, parts, "-"))
     for script, syllables in SYLLABLES.items():
-        parts = [_pick(syllables, key, i) for i in range(3)]
-        longer = F.when(attempt > 0, _pick(syllables, key, 3)).otherwise("")
-        out = out.when(kind == f"surname {script}", F.initcap(functools.reduce(F.concat, [*parts, longer])))
+        out = out.when(kind == f"surname {script}", F.initcap(_joined(syllables, key, attempt + 3)))
     return out
 
 

@@ -267,6 +267,15 @@ def test_surrogates(spark):
     assert personal_data.distinct_surrogates(many, "key").select("surrogate").distinct().count() == 5000
 
 
+def test_names_do_not_run_out(spark):
+    # made-up names, more than there are combinations of up to three given names
+    names = spark.range(2500).select(F.lit("given cyrillic female").alias("kind"), F.concat(F.lit("имя"), "id").alias("name"))
+    got = [r["surrogate"] for r in personal_data.distinct_surrogates(names, "key").collect()]
+    assert len(set(got)) == 2500
+    longer = spark.range(1, 6).select(personal_data.surrogate(F.lit("surname latin"), F.lit("smith"), "key", F.col("id")).alias("s"))
+    assert [len(r["s"]) for r in longer.orderBy(F.length("s")).collect()] == [12, 15, 18, 21, 24]
+
+
 def test_checksum_of_token_ids(spark):
     ids = np.array([5, 2], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
