@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from coursepulse.llm import exact_dedup, language_model, mixing, neighbours, packing, personal_data, quality, simhash, substrings, warc
+from coursepulse.llm import (centroids, exact_dedup, language_model, mixing, neighbours, packing, personal_data, phrases, pieces,
+                             quality, simhash, substrings, warc)
 
 #: Documents with at least this score count as good.
 GOOD = 0.3
@@ -88,3 +89,24 @@ def pseudonymized_documents(spark: SparkSession, path: str, secret: str = "choos
 def exact_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
     """Which copy of each document's text stays."""
     return exact_dedup.exact_duplicates(_table(spark, path, "documents"))
+
+
+def strongest_phrases(spark: SparkSession, path: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return phrases.collocations(_table(spark, path, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Cluster of each vector, with the spread and a digest of the centroid."""
+    rows, found = centroids.clustered(_table(spark, path, "embeddings"))
+    return centroids.with_inertia(rows).select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                               centroids.centroid_digest(found).alias("centroid_sha256"))
+
+
+def encoded_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = _table(spark, path, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                      F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"))
