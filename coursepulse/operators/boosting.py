@@ -1,33 +1,80 @@
 """Gradient-boosted trees over several classes, grown from histograms.
 
 Each round adds one regression tree per class, fitted to the gradient of the
-multinomial log loss (Friedman, 2001). The inputs are cut into bins once. For every
-tree level, gradients are added up by node, input and bin, and the splits are picked from
-these sums. Up to TASK_ROWS train rows are boosted within one task, as starting a job
-for each of 1,500 levels would take nearly all the time. More rows stay distributed:
-then a level is one job, and only the sums reach the driver. Both give the same trees.
+multinomial log loss (Friedman, 2001). The inputs are cut into bins once, and the
+train rows are held as blocks of the bins of their stored entries, so that rare categories cost
+nothing. Each tree level is one job: tasks add up gradients by node, input and bin, and only
+these sums reach the driver, which picks the splits. Several train sets, such as
+cross-validation folds, grow their trees in the same jobs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, functions as F
 
 from coursepulse.functions.columns import CLASSES
 
 BINS = 32
-#: Train rows that one task boosts alone.
-TASK_ROWS = 50_000
-#: Rounds after which distributed rows store their margins anew; tasks add those of later trees as they go.
+#: Train rows for each task of a tree level.
+TASK_ROWS = 25_000
+#: Rounds after which the rows store their margins anew; tasks add those of later trees as they go.
 STORED_EVERY = 25
+#: Task results that the driver adds up itself; more are first added up in tasks.
+DRIVER_SUMS = 64
+
+
+class Binning:
+    """Upper borders of every input's bins but the last, and the places of the bins in one row of all bins."""
+
+    def __init__(self, edges: list[np.ndarray]):
+        self.edges = edges
+        self.first = np.cumsum([0, *(len(e) + 1 for e in edges)])
+        #: The bin of an entry that a sparse vector leaves out.
+        self.zero = np.array([np.searchsorted(e, 0.0) for e in edges], "int64")
+
+
+class Block:
+    """Binned rows, their stored entries sorted by input."""
+
+    def __init__(self, vectors: pa.Array, binning: Binning):
+        self.n = len(vectors)
+        row, at, value = _entries(vectors)
+        order = np.argsort(at, kind="stable")
+        self.row, at, value = row[order].astype("int32"), at[order], value[order]
+        self.start = np.searchsorted(at, np.arange(len(binning.edges) + 1))
+        self.bin = np.zeros(len(at), "uint8")
+        for i in np.unique(at):
+            part = slice(self.start[i], self.start[i + 1])
+            self.bin[part] = np.searchsorted(binning.edges[i], value[part])
+        self.place = (binning.first[at] + self.bin).astype("int32")
+        self.zero = binning.zero
+
+    def column(self, i: int) -> np.ndarray:
+        """The bin of every row for one input."""
+        out = np.full(self.n, self.zero[i])
+        part = slice(self.start[i], self.start[i + 1])
+        out[self.row[part]] = self.bin[part]
+        return out
+
+
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, position and value of the stored entries of ML vectors, sparse or dense."""
+    indices, values = (vectors.field(name).to_pylist() for name in ("indices", "values"))
+    values = [np.asarray(v, "float64") for v in values]
+    at = [np.arange(len(v)) if i is None else np.asarray(i, "int64") for i, v in zip(indices, values)]
+    row = np.repeat(np.arange(len(values)), [len(v) for v in values])
+    none = np.zeros(0)
+    return row, np.concatenate([none.astype("int64"), *at]), np.concatenate([none, *values])
 
 
 @dataclass(frozen=True)
@@ -38,18 +85,22 @@ class Round:
     cut: np.ndarray
     value: np.ndarray  # class x leaf
 
-    def leaves(self, bins: np.ndarray, c: int, levels: int) -> np.ndarray:
+    def leaves(self, block: Block, c: int, levels: int) -> np.ndarray:
         """Position within level `levels` of the node that each row reaches in the tree of class `c`."""
-        rows, at = np.arange(len(bins)), np.zeros(len(bins), "int64")
+        at = np.zeros(block.n, "int64")
         for level in range(levels):
-            node = at + (1 << level) - 1
-            at = 2 * at + (bins[rows, self.feature[c, node]] > self.cut[c, node])
+            right = np.zeros(block.n, bool)
+            for node in range(1 << level):
+                k = node + (1 << level) - 1
+                here = at == node
+                right[here] = (block.column(self.feature[c, k]) > self.cut[c, k])[here]
+            at = 2 * at + right
         return at
 
 
-def _add_margins(margins: np.ndarray, bins: np.ndarray, trees: Round) -> None:
+def _add_margins(margins: np.ndarray, block: Block, trees: Round) -> None:
     for c in range(margins.shape[1]):
-        margins[:, c] += trees.value[c, trees.leaves(bins, c, trees.value.shape[1].bit_length() - 1)]
+        margins[:, c] += trees.value[c, trees.leaves(block, c, trees.value.shape[1].bit_length() - 1)]
 
 
 def _probabilities(margins: np.ndarray) -> np.ndarray:
@@ -57,42 +108,75 @@ def _probabilities(margins: np.ndarray) -> np.ndarray:
     return p / p.sum(axis=1, keepdims=True)
 
 
-def _binned(x: pd.Series, edges: list[np.ndarray]) -> np.ndarray:
-    if not len(x):
-        return np.zeros((0, len(edges)), "uint8")
-    x = np.stack(x.to_numpy())
-    return np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype("uint8")
-
-
-def _sums(bins: np.ndarray, label: np.ndarray, margins: np.ndarray, trees: Round, level: int) -> np.ndarray:
-    """Rows, gradients and second derivatives by class, node of the level, input and bin."""
-    n, d = bins.shape
-    classes, nodes = margins.shape[1], 1 << level
+def _sums(block: Block, binning: Binning, label: np.ndarray, margins: np.ndarray, trees: Round, level: int) -> np.ndarray:
+    """Rows, gradients and second derivatives by class, node of the level and bin of every input."""
+    classes, nodes, bins = margins.shape[1], 1 << level, binning.first[-1]
     p = _probabilities(margins)
-    out = np.zeros((3, classes, nodes * d * BINS))
-    place = np.arange(d) * BINS + bins
+    out = np.zeros((3, classes, nodes, bins))
     for c in range(classes):
-        at = (place + trees.leaves(bins, c, level)[:, None] * (d * BINS)).ravel()
-        for i, weight in enumerate((None, (label == c) - p[:, c], p[:, c] * (1 - p[:, c]))):
-            out[i, c] = np.bincount(at, None if weight is None else np.repeat(weight, d), nodes * d * BINS)
-    return out.reshape(3, classes, nodes, d, BINS)
-
-
-def _split(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        leaf = trees.leaves(block, c, level)
+        at = leaf[block.row] * bins + block.place
+        for i, weight in enumerate((np.ones(block.n), (label == c) - p[:, c], p[:, c] * (1 - p[:, c]))):
+            sums = np.bincount(at, weight[block.row], nodes * bins).reshape(nodes, bins)
+            total = np.bincount(leaf, weight, nodes)
+            # what is left out of the sparse rows lies in the bin of 0
+            sums[:, binning.first[:-1] + binning.zero] += total[:, None] - np.add.reduceat(sums, binning.first[:-1], axis=1)
+            out[i, c] = sums
+    return out
+
+
+def _split(sums: np.ndarray, binning: Binning) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Input and bin of the best split of each node, and the sums (3 x class x node x side) of its two sides.
 
     A node without a useful split sends all rows to the left.
     """
+    first, sizes = binning.first[:-1], np.diff(binning.first)
+    total = np.add.reduceat(sums, first, axis=-1)[..., :1]
     left = sums.cumsum(axis=-1)
-    total = left[..., :1, -1:]
+    left -= np.repeat(left[..., first] - sums[..., first], sizes, axis=-1)
     right = total - left
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - total[1] ** 2 / total[0]
-    gain = np.where((left[0] > 0) & (right[0] > 0), gain, 0.0).reshape(*gain.shape[:2], -1)
-    best = np.where(gain.max(axis=-1) > 1e-12, gain.argmax(axis=-1), BINS - 1)
-    sides = np.stack([np.take_along_axis(x.reshape(*x.shape[:3], -1), best[None, ..., None], axis=-1)[..., 0]
-                      for x in (left, right)], axis=-1)
-    return best // BINS, best % BINS, sides
+    # counts are whole numbers, up to rounding
+    gain = np.where((left[0] > 0.5) & (right[0] > 0.5), gain, 0.0)
+    top = gain.max(axis=-1)
+    # the first of equally good splits, whatever the order in which tasks' sums were added and rounded
+    first_best = (gain >= top[..., None] * (1 - 1e-9)).argmax(axis=-1)
+    best = np.where(top > 1e-12, first_best, sizes[0] - 1)
+    sides = np.stack([np.take_along_axis(x, best[None, ..., None], axis=-1)[..., 0] for x in (left, right)], axis=-1)
+    feature = np.searchsorted(binning.first, best, side="right") - 1
+    return feature, best - binning.first[feature], sides
+
+
+class _Growing:
+    """The trees of one train set while they grow."""
+
+    def __init__(self, df: DataFrame, classes: Sequence[int], depth: int, step: float):
+        counts = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
+        self.n, self.classes, self.depth = sum(counts.values()), list(classes), depth
+        share = np.array([counts.get(float(c), 0) for c in classes]) / self.n
+        with np.errstate(divide="ignore"):
+            self.start = np.log(share)
+        present = np.count_nonzero(share)
+        self.scale = step * (present - 1) / present
+        self.binning = Binning(_edges(df, self.n))
+        self.rounds: list[Round] = []
+
+    def begin(self) -> None:
+        inner, classes = (1 << self.depth) - 1, len(self.classes)
+        self.trees = Round(np.zeros((classes, inner), "int64"), np.zeros((classes, inner), "int64"), np.zeros((classes, inner + 1)))
+
+    def add_level(self, level: int, sums: np.ndarray) -> None:
+        nodes = slice((1 << level) - 1, (2 << level) - 1)
+        self.trees.feature[:, nodes], self.trees.cut[:, nodes], sides = _split(sums, self.binning)
+        if level == self.depth - 1:
+            _, gradient, curvature = sides.reshape(3, len(self.classes), -1)
+            self.trees.value[:] = np.where(curvature > 1e-12, self.scale * gradient / np.maximum(curvature, 1e-12), 0.0)
+            self.rounds.append(self.trees)
+
+
+def _added(a: dict[int, np.ndarray], b: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return {k: a[k] + b[k] if k in a and k in b else a.get(k, b.get(k)) for k in a.keys() | b.keys()}
 
 
 class BoostedTrees(Estimator):
@@ -103,122 +187,119 @@ class BoostedTrees(Estimator):
         self.rounds, self.depth, self.step, self.classes = rounds, depth, step, list(classes)
 
     def _fit(self, df: DataFrame) -> BoostedTreesModel:
-        counts = {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
-        n = sum(counts.values())
-        share = np.array([counts.get(float(c), 0) for c in self.classes]) / n
-        with np.errstate(divide="ignore"):
-            start = np.log(share)
-        present = np.count_nonzero(share)
-        edges, scale = _edges(df), self.step * (present - 1) / present
-        boost = _boosted_in_one_task if n <= TASK_ROWS else _boosted_by_jobs
-        rows = df.select("label", vector_to_array("features").alias("x"))
-        return BoostedTreesModel(edges, start, boost(rows, edges, self.classes, start, self.rounds, self.depth, scale))
-
-
-def _boosted_in_one_task(rows: DataFrame, edges: list[np.ndarray], classes: list[int], start: np.ndarray,
-                         rounds: int, depth: int, scale: float) -> list[Round]:
-    def grow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.concat(batches)
-        bins, label = _binned(held["x"], edges), np.searchsorted(classes, held["label"])
-        margins = np.tile(start, (len(label), 1))
-        for number in range(rounds):
-            trees = _grown(lambda trees, level: _sums(bins, label, margins, trees, level), len(classes), depth, scale)
-            _add_margins(margins, bins, trees)
-            yield pd.DataFrame({"number": [number], "feature": [trees.feature.tobytes()],
-                                "cut": [trees.cut.tobytes()], "value": [trees.value.tobytes()]})
-
-    found = rows.repartition(1).mapInPandas(grow, "number int, feature binary, cut binary, value binary").collect()
-    return [Round(*(np.frombuffer(r[name], kind).reshape(len(classes), -1)
-                    for name, kind in (("feature", "int64"), ("cut", "int64"), ("value", "float64"))))
-            for r in sorted(found, key=lambda r: r["number"])]
-
-
-def _boosted_by_jobs(rows: DataFrame, edges: list[np.ndarray], classes: list[int], start: np.ndarray,
-                     rounds: int, depth: int, scale: float) -> list[Round]:
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                label = np.searchsorted(classes, pdf["label"]).astype("uint8")
-                yield pd.DataFrame({"bins": [_binned(pdf["x"], edges).tobytes()], "label": [label.tobytes()]})
-
-    def arrays(row) -> tuple[np.ndarray, np.ndarray]:
-        label = np.frombuffer(row["label"], "uint8")
-        return np.frombuffer(row["bins"], "uint8").reshape(len(label), -1), label
-
-    def with_margins(trees: list[Round]) -> Callable:
-        def run(block):
-            margins = np.tile(start, (len(block[1]), 1))
-            for t in trees:
-                _add_margins(margins, block[0], t)
-            return *block, margins
-        return run
-
-    # an RDD of numpy blocks, as jobs on it start faster than on a DataFrame
-    binned = rows.mapInPandas(blocks, "bins binary, label binary").rdd.map(arrays).persist(StorageLevel.MEMORY_AND_DISK)
-    grown: list[Round] = []
-    state = binned
-    for number in range(rounds):
-        if number % STORED_EVERY == 0:
-            # made from the rows and all trees so far, so its lineage stays short
-            if state is not binned:
-                state.unpersist()
-            state, stored = binned.map(with_margins(list(grown))).persist(StorageLevel.MEMORY_AND_DISK), number
-        since = grown[stored:]
-
-        def sums_at(trees: Round, level: int) -> np.ndarray:
-            def add_up(held):
-                total = None
-                for bins, label, margins in held:
-                    margins = margins.copy()
-                    for t in since:
-                        _add_margins(margins, bins, t)
-                    sums = _sums(bins, label, margins, trees, level)
-                    total = sums if total is None else total + sums
-                return [] if total is None else [total]
-            return state.mapPartitions(add_up).treeReduce(add)
-
-        grown.append(_grown(sums_at, len(classes), depth, scale))
-    state.unpersist()
-    binned.unpersist()
-    return grown
-
-
-def _edges(df: DataFrame) -> list[np.ndarray]:
-    """Upper borders of every input's bins but the last: its distinct quantiles."""
-    quantiles = F.percentile_approx("x", [i / BINS for i in range(1, BINS)], 10_000)
-    rows = (df.select(F.posexplode(vector_to_array("features")).alias("at", "x"))
-            .groupBy("at").agg(quantiles.alias("q")).orderBy("at").collect())
-    return [np.unique(r["q"]) for r in rows]
-
+        return self.fit_together([df])[0]
+
+    def fit_together(self, sets: Sequence[DataFrame]) -> list[BoostedTreesModel]:
+        """A model of each train set; a tree level of all sets and classes is one job."""
+        growing = [_Growing(df, self.classes, self.depth, self.step) for df in sets]
+        context = sets[0].sparkSession.sparkContext
+        # an RDD of numpy blocks, as jobs on it start faster than on a DataFrame
+        held = context.union([_blocks(df, k, g) for k, (df, g) in enumerate(zip(sets, growing))]).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        state = held
+        binnings = context.broadcast([g.binning for g in growing])
+        for number in range(self.rounds):
+            if number % STORED_EVERY == 0:
+                # made from the rows and all trees so far, so its lineage stays short
+                if state is not held:
+                    state.unpersist()
+                state = held.map(_with_margins([(g.start, list(g.rounds)) for g in growing])).persist(StorageLevel.MEMORY_AND_DISK)
+                stored = number
+            for g in growing:
+                g.begin()
+            for level in range(self.depth):
+                sums = state.mapPartitions(_level_sums([(g.rounds[stored:], g.trees) for g in growing], level, binnings))
+                if sums.getNumPartitions() > DRIVER_SUMS:
+                    total = sums.treeReduce(_added)
+                else:
+                    total = {}
+                    for part in sums.collect():
+                        total = _added(total, part)
+                for k, g in enumerate(growing):
+                    g.add_level(level, total[k])
+        state.unpersist()
+        held.unpersist()
+        return [BoostedTreesModel(g.binning, g.start, g.rounds) for g in growing]
+
+
+def _blocks(df: DataFrame, k: int, growing: _Growing):
+    """Blocks of a train set's rows as (number of the set, block, label)."""
+    classes, binning = growing.classes, growing.binning
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                block = Block(batch.column("features"), binning)
+                label = np.searchsorted(classes, batch.column("label").to_numpy(zero_copy_only=False)).astype("uint8")
+                yield pa.RecordBatch.from_pydict({"block": [pickle.dumps((k, block, label))]}, schema=schema)
+
+    schema = pa.schema({"block": pa.binary()})
+    tasks = math.ceil(growing.n / TASK_ROWS)
+    return (df.select("label", "features").coalesce(tasks).mapInArrow(blocks, "block binary")
+            .rdd.map(lambda r: pickle.loads(bytes(r["block"]))))
+
+
+def _with_margins(trees: list[tuple[np.ndarray, list[Round]]]):
+    def run(held):
+        k, block, label = held
+        start, rounds = trees[k]
+        margins = np.tile(start, (block.n, 1))
+        for t in rounds:
+            _add_margins(margins, block, t)
+        return k, block, label, margins
+    return run
+
+
+def _level_sums(trees: list[tuple[list[Round], Round]], level: int, binnings):
+    def run(held):
+        total = {}
+        for k, block, label, margins in held:
+            since, unfinished = trees[k]
+            margins = margins.copy()
+            for t in since:
+                _add_margins(margins, block, t)
+            total = _added(total, {k: _sums(block, binnings.value[k], label, margins, unfinished, level)})
+        return [total]
+    return run
+
+
+def _edges(df: DataFrame, n: int) -> list[np.ndarray]:
+    """Upper borders of every input's bins but the last: the distinct quantiles of its stored entries, and 0 if some are left out."""
+    @F.arrow_udf("array<struct<at: int, x: double>>")
+    def entries(vectors: pa.Array) -> pa.Array:
+        row, at, value = _entries(vectors)
+        ends = np.searchsorted(row, np.arange(len(vectors) + 1)).astype("int32")
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(
+            [pa.array(at.astype("int32")), pa.array(value)], names=["at", "x"]))
 
-def _grown(sums_at: Callable[[Round, int], np.ndarray], classes: int, depth: int, scale: float) -> Round:
-    """The trees of one round; `sums_at` gives the sums over all rows for a level of unfinished trees."""
-    inner = (1 << depth) - 1
-    trees = Round(np.zeros((classes, inner), "int64"), np.zeros((classes, inner), "int64"), np.zeros((classes, inner + 1)))
-    for level in range(depth):
-        nodes = slice((1 << level) - 1, (2 << level) - 1)
-        trees.feature[:, nodes], trees.cut[:, nodes], sides = _split(sums_at(trees, level))
-    _, gradient, curvature = sides.reshape(3, classes, -1)
-    trees.value[:] = np.where(curvature > 1e-12, scale * gradient / np.maximum(curvature, 1e-12), 0.0)
-    return trees
+    quantiles = F.percentile_approx("x", [i / BINS for i in range(1, BINS)], 10_000)
+    rows = (df.select(F.inline(entries("features"))).groupBy("at")
+            .agg(quantiles.alias("q"), F.count(F.lit(1)).alias("n")).collect())
+    out = [np.zeros(1)] * len(df.first()["features"])
+    for r in rows:
+        out[r["at"]] = np.unique(r["q"] if r["n"] == n else [0.0, *r["q"]])
+    return out
 
 
 class BoostedTreesModel(Model):
-    def __init__(self, edges: list[np.ndarray], start: np.ndarray, grown: list[Round]):
+    def __init__(self, binning: Binning, start: np.ndarray, grown: list[Round]):
         super().__init__()
-        self.edges, self.start, self.grown = edges, start, grown
+        self.binning, self.start, self.grown = binning, start, grown
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        edges, start, grown = self.edges, self.start, self.grown
+        binning, start, grown = self.binning, self.start, self.grown
 
-        @F.pandas_udf("struct<probability: array<double>, prediction: double>")
-        def scored(x: pd.Series) -> pd.DataFrame:
-            bins, margins = _binned(x, edges), np.tile(start, (len(x), 1))
+        @F.arrow_udf("struct<probability: array<double>, prediction: double>")
+        def scored(vectors: pa.Array) -> pa.Array:
+            block, margins = Block(vectors, binning), np.tile(start, (len(vectors), 1))
             for trees in grown:
-                _add_margins(margins, bins, trees)
-            p = _probabilities(margins)
-            return pd.DataFrame({"probability": list(p), "prediction": p.argmax(axis=1).astype("float64")})
-
-        return (df.withColumn("_scored", scored(vector_to_array("features")))
+                _add_margins(margins, block, trees)
+            p = _probabilities(margins) if len(margins) else margins
+            ends = pa.array((np.arange(len(p) + 1) * len(start)).astype("int32"))
+            return pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(ends, pa.array(p.ravel())), pa.array(p.argmax(axis=1).astype("float64"))],
+                names=["probability", "prediction"])
+
+        return (df.withColumn("_scored", scored("features"))
                 .select(*df.columns, array_to_vector("_scored.probability").alias("probability"),
                         F.col("_scored.prediction").alias("prediction")))

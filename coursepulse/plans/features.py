@@ -69,13 +69,18 @@ def feature_dataset(tables: CourseTables, t: int, types: Sequence[str] | None =
     spine = cohort(tables.student_info, tables.student_registration, courses, t,
                    exclude_early_leavers).select(*INFO_COLUMNS, "date_registration")
 
-    click_summary = ck.enrolment_click_summary(ck.click_site_rollup(tables.student_vle, t, vle), types)
-    df = ck.with_click_features(spine, click_summary, courses, t, types)
-
+    rollup = ck.click_site_rollup(tables.student_vle, t, vle)
     deadlines = sb.assessment_deadlines(tables.dimension("assessments"), courses)
-    subs = sb.submission_summary(sb.course_submissions(tables.student_assessment, deadlines), t)
+    return assemble_features(spine, rollup, tables.student_assessment, deadlines, courses, t, types)
+
+
+def assemble_features(spine: DataFrame, rollup: DataFrame, student_assessment: DataFrame, deadlines: DataFrame,
+                      courses: DataFrame, t: int, types: Sequence[str]) -> DataFrame:
+    """The dataset's columns for the enrolments of `spine`, from their clicks by material and their students' submissions."""
+    df = ck.with_click_features(spine, ck.enrolment_click_summary(rollup, types), courses, t, types)
+    subs = sb.submission_summary(sb.course_submissions(student_assessment, deadlines), t)
     df = sb.with_submission_features(df, subs)
-    df = sb.with_score_and_transfers(df, sb.student_score_summary(tables.student_assessment, t))
+    df = sb.with_score_and_transfers(df, sb.student_score_summary(student_assessment, t))
     n = len(types)
     internal = [*INFO_COLUMNS, "unique_sites", "nan_vle_activity_indicator", "sum_click", "avg_clicks",
                 *[ck.type_count(i) for i in range(n)], *[ck.type_sum(i) for i in range(n)],

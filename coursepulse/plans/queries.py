@@ -21,6 +21,7 @@ from coursepulse.operators import preprocess as pp
 from coursepulse.operators import splits
 from coursepulse.operators import submissions as sb
 from coursepulse.operators.models import MODEL_NAMES
+from coursepulse.plans import reports
 from coursepulse.plans import tables as store
 from coursepulse.plans import training as tr
 from coursepulse.plans.features import feature_columns
@@ -37,6 +38,11 @@ def _tables(spark: SparkSession, path: str) -> CourseTables:
     return CourseTables.read(spark, path)
 
 
+def _folder_key(path: str) -> str:
+    """Keeps what is stored for one input folder apart from the others."""
+    return hashlib.sha256(path.encode()).hexdigest()[:16]
+
+
 # Click features -------------------------------------------------------------
 
 def unique_sites(spark: SparkSession, path: str, t: int = CUTOFF) -> DataFrame:
@@ -298,7 +304,33 @@ def cutoff_sweep_report(spark: SparkSession, path: str, cutoffs=(15, 300)) -> Da
 def score_enrolments(spark: SparkSession, path: str, t: int = CUTOFF,
                      presentation: str = FIT_EXCLUDED_PRESENTATION) -> DataFrame:
     scores = tr.score_enrolments(_tables(spark, path), t, presentation)
-    return store.write_table(scores, spark, "enrolment_scores", f"t={t}", f"presentation={presentation}")
+    return store.write_table(scores, spark, "enrolment_scores", _folder_key(path), f"t={t}", f"presentation={presentation}")
+
+
+# Reports on the classifiers --------------------------------------------------
+
+def withdrawal_threshold_curve(spark: SparkSession, path: str) -> DataFrame:
+    """Precision and recall for withdrawal at every alarm threshold, per classifier, on the test rows."""
+    return reports.threshold_curve(tr.rename_models(_all_scored(spark, path), tr.HOLDOUT_NAMES))
+
+
+def feature_importance(spark: SparkSession, path: str, model: str = "random_forest", seed: int = 42) -> DataFrame:
+    """Ranking quality that a classifier loses on the test rows when one input is shuffled."""
+    data = _split(spark, path)
+    [(prep, fitted)] = tr.fit_models([data.where(~F.col("is_test"))], [model])
+    return reports.feature_importance(data.where("is_test"), (prep, fitted[model][0]), seed)
+
+
+def feature_drift_report(spark: SparkSession, path: str, t: int = CUTOFF, presentation: str = FIT_EXCLUDED_PRESENTATION) -> DataFrame:
+    """How far the inputs of one presentation depart from those that its model is fitted on."""
+    data = tr.materialise(build_features(_tables(spark, path), t))
+    return reports.drift_report(tr.fit_rows(data, presentation), data.where(F.col("code_presentation") == presentation))
+
+
+def withdrawal_reasons(spark: SparkSession, path: str, t: int = CUTOFF, presentation: str = FIT_EXCLUDED_PRESENTATION) -> DataFrame:
+    """How far each input moves the odds of withdrawing, for the enrolments and the model of `score_enrolments`."""
+    data, types = tr.dataset_with_types(_tables(spark, path), t)
+    return reports.withdrawal_reasons(tr.fit_withdrawal_model(data, t, types, presentation), data, presentation)
 
 
 # Splits ---------------------------------------------------------------------
@@ -321,7 +353,7 @@ def stratified_folds(spark: SparkSession, path: str, k: int = 4) -> DataFrame:
 
 def click_totals_merge(spark: SparkSession, path: str) -> DataFrame:
     """Per-enrolment click summary stored for this input folder, merged day by day of arrival."""
-    root = table_path(spark, "click_days", hashlib.sha256(path.encode()).hexdigest()[:16])
+    root = table_path(spark, "click_days", _folder_key(path))
     return merge.merge_arrival_days(spark, _tables(spark, path).student_vle, root)
 
 
@@ -329,9 +361,17 @@ def click_totals_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def load_course_tables(spark: SparkSession, path: str, fmt: str = "parquet", output: str | None = None) -> DataFrame:
     """Validated typed copies of the tables in `path`, written to `output` or under the shared work folder."""
-    output = output or table_path(spark, "typed_tables", hashlib.sha256(path.encode()).hexdigest()[:16])
+    output = output or table_path(spark, "typed_tables", _folder_key(path))
     return loading.load_course_tables(spark, path, output, fmt)
 
 
+def files_to_features(spark: SparkSession, source: str, output: str, t: int = CUTOFF) -> DataFrame:
+    """Load the CSV files in `source` into typed tables in `output`, and store and return their feature dataset there."""
+    loading.load_course_tables(spark, source, output, "csv")
+    stored = f"{output}/feature_dataset.parquet"
+    build_features(_tables(spark, output), t).write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored)
+
+
 def input_quality_report(spark: SparkSession, path: str) -> DataFrame:
     return quality.input_quality_report(_tables(spark, path))

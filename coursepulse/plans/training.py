@@ -13,15 +13,18 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import CLASSES, ENROLMENT, encode_label
 from coursepulse.operators import metrics
+from coursepulse.operators.clicks import activity_type_list
 from coursepulse.operators.models import MODEL_NAMES, make_model
-from coursepulse.operators.preprocess import DesignMatrix
+from coursepulse.operators.preprocess import DesignMatrix, DesignMatrixModel
 from coursepulse.operators.splits import stratified_folds, stratified_split
 from coursepulse.plans.features import feature_dataset
 from coursepulse.sources.tables import CourseTables
@@ -55,35 +58,44 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def score(fitted_pipeline, df: DataFrame) -> DataFrame:
-    """Apply a fitted (preprocessing, model) pair; flat probability columns, 0 for classes the model never saw."""
+def score(fitted_pipeline, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Apply a fitted (preprocessing, model) pair; flat probability columns, 0 for classes the model never saw.
+
+    Columns named in `keep` stay.
+    """
     prep, model = fitted_pipeline
-    out = model.transform(prep.transform(df).select(*ENROLMENT, "label", "features"))
+    out = model.transform(prep.transform(df).select(*keep, *ENROLMENT, "label", "features"))
     probs = vector_to_array(F.col("probability"))
-    return out.select(*ENROLMENT, "label", F.col("prediction").cast("double"),
+    return out.select(*keep, *ENROLMENT, "label", F.col("prediction").cast("double"),
                       *[F.coalesce(F.get(probs, F.lit(c)), F.lit(0.0)).alias(f"prob_class_{c}") for c in CLASSES])
 
 
-def fit_models(train: DataFrame, names: Sequence[str], prep=None, model_params=None):
-    """Fit preprocessing (unless given) and the named models on the train rows.
+def fit_models(trains: Sequence[DataFrame], names: Sequence[str], model_params=None) -> list[tuple]:
+    """Per train set: fitted preprocessing, and each named model with the seconds that its fit took.
 
-    The transformed train matrix is persisted while the models fit; the fits
-    run concurrently, each one distributed.
+    The transformed train matrices are persisted while the models fit. The fits
+    run concurrently, each one distributed; a model that can be fitted to all train sets
+    in the same jobs is, and its seconds are then those of the joint fit.
     """
     model_params = model_params or {}
-    prep = prep or DesignMatrix().fit(train)
-    matrix = prep.transform(train).select("label", "features").persist()
-    try:
-        def fit(name):
-            start = time.perf_counter()
-            m = make_model(name, **model_params.get(name, {})).fit(matrix)
-            return m, time.perf_counter() - start
-
-        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-            fitted = list(pool.map(fit, names))
-    finally:
-        matrix.unpersist()
-    return prep, {n: f for n, f in zip(names, fitted)}
+    estimators = {n: make_model(n, **model_params.get(n, {})) for n in names}
+    with ThreadPoolExecutor(max_workers=len(trains) * max(1, len(names))) as pool:
+        preps = list(pool.map(lambda train: DesignMatrix().fit(train), trains))
+        matrices = [p.transform(t).select("label", "features").persist() for p, t in zip(preps, trains)]
+
+        def fit(name, some):
+            start, estimator = time.perf_counter(), estimators[name]
+            models = estimator.fit_together(some) if hasattr(estimator, "fit_together") else [estimator.fit(m) for m in some]
+            return [(m, time.perf_counter() - start) for m in models]
+
+        try:
+            jobs = {n: [pool.submit(fit, n, some) for some in
+                        ([matrices] if hasattr(e, "fit_together") else [[m] for m in matrices])] for n, e in estimators.items()}
+            fitted = {n: [f for job in found for f in job.result()] for n, found in jobs.items()}
+        finally:
+            for m in matrices:
+                m.unpersist()
+    return [(prep, {n: fitted[n][i] for n in names}) for i, prep in enumerate(preps)]
 
 
 def split_dataset(tables: CourseTables, t: int, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -99,7 +111,7 @@ def holdout_scores(tables: CourseTables, t: int = 15, names: Sequence[str] = MOD
 def holdout_scores_on(data: DataFrame, names: Sequence[str] = MODEL_NAMES, model_params=None) -> DataFrame:
     """As `holdout_scores`, for a labelled dataset that already carries `is_test`."""
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
-    prep, fitted = fit_models(train, names, model_params=model_params)
+    [(prep, fitted)] = fit_models([train], names, model_params)
     parts = [score((prep, fitted[n][0]), test).withColumn("model", F.lit(n)) for n in names]
     out = parts[0]
     for p in parts[1:]:
@@ -135,15 +147,17 @@ def cross_validation(tables: CourseTables, t: int = 15, names: Sequence[str] = (
     data = materialise(stratified_folds(labelled_dataset(tables, t), k))
     spark = data.sparkSession
 
-    def run_fold(fold):
-        train, test = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
-        prep, fitted = fit_models(train, names, model_params=model_params)
+    trains = [data.where(F.col("fold") != fold) for fold in range(k)]
+    fitted_folds = fit_models(trains, names, model_params)
+
+    def evaluate(fold):
+        prep, fitted = fitted_folds[fold]
         out = []
         for name in names:
             model, fit_time = fitted[name]
             start = time.perf_counter()
-            both = (score((prep, model), train).withColumn("part", F.lit("train"))
-                    .unionByName(score((prep, model), test).withColumn("part", F.lit("test"))))
+            both = (score((prep, model), trains[fold]).withColumn("part", F.lit("train")).unionByName(
+                score((prep, model), data.where(F.col("fold") == fold)).withColumn("part", F.lit("test"))))
             pr = {r["part"]: r for r in metrics.class_precision_recall(both, ["part"]).collect()}
             score_time = time.perf_counter() - start
             out.append((name, fold, fit_time, score_time,
@@ -151,32 +165,15 @@ def cross_validation(tables: CourseTables, t: int = 15, names: Sequence[str] = (
                         pr["test"]["recall_class_1"], pr["train"]["recall_class_1"]))
         return out
 
-    # Folds are independent; fitting them concurrently keeps the cluster busy
-    # while each small fit waits on its own jobs.
+    # Folds are independent; evaluating them concurrently keeps the cluster busy.
     with ThreadPoolExecutor(max_workers=k) as pool:
-        rows = [r for fold_rows in pool.map(run_fold, range(k)) for r in fold_rows]
+        rows = [r for fold_rows in pool.map(evaluate, range(k)) for r in fold_rows]
     schema = ("model string, fold int, fit_time double, score_time double, "
               "test_precision_class_1 double, train_precision_class_1 double, "
               "test_recall_class_1 double, train_recall_class_1 double")
     return spark.createDataFrame(rows, schema)
 
 
-def cutoff_sweep(tables: CourseTables, cutoffs: Sequence[int] = (15, 300),
-                 names: Sequence[str] = MODEL_NAMES, model_params=None) -> DataFrame:
-    """Holdout quality of each model for features built at each cutoff day."""
-    def run_cutoff(c):
-        scored = holdout_scores(tables, c, names, model_params=model_params)
-        return materialise(scored.withColumn("cutoff", F.lit(int(c))))
-
-    # Each cutoff is an independent dataset and set of fits.
-    with ThreadPoolExecutor(max_workers=max(1, len(cutoffs))) as pool:
-        parts = list(pool.map(run_cutoff, cutoffs))
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    return sweep_report(scored)
-
-
 def sweep_report(scored: DataFrame) -> DataFrame:
     """Per cutoff and model: Withdrawn precision and recall, accuracy and mean pairwise AUC."""
     keys = ["cutoff", "model"]
@@ -188,17 +185,53 @@ def sweep_report(scored: DataFrame) -> DataFrame:
     return rename_models(report, HOLDOUT_NAMES)
 
 
+@dataclass(frozen=True)
+class WithdrawalModel:
+    """Fitted preprocessing and logistic regression for enrolments at day `t`, with the activity types of their features."""
+
+    t: int
+    types: list[str]
+    prep: DesignMatrixModel
+    model: LogisticRegressionModel
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a folder, where `load` finds it after a restart; an earlier one there is replaced."""
+        self.prep.save(f"{path}/preprocessing")
+        self.model.write().overwrite().save(f"{path}/model")
+        spark.createDataFrame([(self.t, self.types)], "t int, types array<string>").write.mode("overwrite").parquet(f"{path}/features")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WithdrawalModel:
+        features = spark.read.parquet(f"{path}/features").first()
+        return cls(features["t"], list(features["types"]), DesignMatrixModel.load(spark, f"{path}/preprocessing"),
+                   LogisticRegressionModel.load(f"{path}/model"))
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """prob_withdrawn and prediction per row of the feature dataset; outcomes are not looked at."""
+        scored = score((self.prep, self.model), features.select("*", F.lit(None).cast("double").alias("label")))
+        return scored.select(*ENROLMENT, F.col("prob_class_1").alias("prob_withdrawn"), F.col("prediction").cast("int").alias("prediction"))
+
+
+def fit_rows(data: DataFrame, presentation: str) -> DataFrame:
+    """The labelled rows of all other presentations, from which the model of one presentation is fitted."""
+    labelled = data.select("*", encode_label().alias("label"))
+    return labelled.where(~F.col("code_presentation").eqNullSafe(presentation) & F.col("label").isNotNull())
+
+
+def fit_withdrawal_model(data: DataFrame, t: int, types: Sequence[str], presentation: str) -> WithdrawalModel:
+    """The model that scores `presentation`, fitted on the rows of `data`, the feature dataset at t, of all others."""
+    [(prep, fitted)] = fit_models([fit_rows(data, presentation)], ["logistic_regression"])
+    return WithdrawalModel(t, list(types), prep, fitted["logistic_regression"][0])
+
+
+def dataset_with_types(tables: CourseTables, t: int) -> tuple[DataFrame, list[str]]:
+    """The feature dataset at t, materialised, and the activity types that it has columns for."""
+    types = activity_type_list(tables.student_vle, tables.dimension("vle"), t)
+    return materialise(feature_dataset(tables, t, types)), types
+
+
 def score_enrolments(tables: CourseTables, t: int = 15, presentation: str = "2021B") -> DataFrame:
     """Withdrawal probability for enrolments of one presentation, from a model of the others."""
-    data = feature_dataset(tables, t)
-    labelled = materialise(data.select(
-        "*", encode_label().alias("label"),
-        F.col("code_presentation").eqNullSafe(presentation).alias("_target")))
-    fit_rows = labelled.where(~F.col("_target") & F.col("label").isNotNull())
-    prep, fitted = fit_models(fit_rows.drop("_target"), ["logistic_regression"])
-    # Outcomes of the scored rows are never used: their label is blanked first.
-    target = labelled.where(F.col("_target")).drop("_target").withColumn(
-        "label", F.lit(None).cast("double"))
-    scored = score((prep, fitted["logistic_regression"][0]), target)
-    return scored.select(*ENROLMENT, F.col("prob_class_1").alias("prob_withdrawn"),
-                         F.col("prediction").cast("int").alias("prediction"))
+    data, types = dataset_with_types(tables, t)
+    model = fit_withdrawal_model(data, t, types, presentation)
+    return model.score(data.where(F.col("code_presentation") == presentation))

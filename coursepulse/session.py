@@ -56,6 +56,12 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path and the path itself, for any storage that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return os.path.join(work_dir(spark), "coursepulse", *parts)

@@ -18,19 +18,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.session import file_system
 from coursepulse.sources.schemas import CSV_FILE_NAMES, KEY_COLUMNS, SCHEMAS, TABLE_NAMES, UNIQUE_KEYS
 
 
+#: Tables that grow with use and have no free text.
+LOGS = ("student_vle", "student_assessment")
+#: Stands for an empty field while a CSV file is parsed, so that quoted empty text is told from it.
+NO_TEXT = "\u0001"
+
+
 class DuplicateKeyError(ValueError):
     """A table that must be unique on its key holds a key twice."""
 
 
 def read_raw(spark: SparkSession, source: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """A table as stored; CSV columns are text.
+
+    In CSV files an empty field is NULL and a quoted empty field is empty text. Quoted text may hold line
+    breaks, so files are read whole, each by one task; the logs hold only codes and numbers, and
+    their files are split.
+    """
     if fmt == "csv":
-        name = CSV_FILE_NAMES[table]
-        path = os.path.join(source, name if os.path.exists(os.path.join(source, name)) or "://" in source
-                            else f"{table}.csv")
-        return spark.read.option("header", True).option("escape", '"').csv(path)
+        path = os.path.join(source, CSV_FILE_NAMES[table])
+        fs, p = file_system(spark, path)
+        if not fs.exists(p):
+            path = os.path.join(source, f"{table}.csv")
+        return (spark.read.option("header", True).option("escape", '"').option("nullValue", NO_TEXT)
+                .option("multiLine", table not in LOGS).csv(path))
     return spark.read.parquet(os.path.join(source, f"{table}.parquet"))
 
 

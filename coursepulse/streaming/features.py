@@ -2,9 +2,8 @@
 
 Each job reads a folder of Parquet files with Structured Streaming, keeps
 running aggregates in Spark's checkpointed state store, and, per micro-batch,
-upserts the changed keys into a versioned output table (see `store`). A
-restart resumes from the checkpoint; a replayed micro-batch rewrites the same
-version. Sums, counts and sets are order-independent, so the final table does
+upserts the changed keys into a bucketed output table (see `store`). A
+restart resumes from the checkpoint; a replayed micro-batch is taken in once. Sums, counts and sets are order-independent, so the final table does
 not depend on arrival order or on how the stream is cut into batches, and late
 rows count whenever they arrive: no watermark drops them. State holds one row
 per key (per enrolment, or enrolment and activity type), and the set of sites
@@ -27,7 +26,7 @@ from coursepulse.operators import clicks as ck
 from coursepulse.operators import submissions as sb
 from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.sources.tables import broadcast_checked
-from coursepulse.streaming.store import VersionedTable
+from coursepulse.streaming.store import KeyedTable
 
 SITE = [*COURSE, "id_site"]
 
@@ -40,17 +39,24 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
     return reader.parquet(folder)
 
 
-def run_upserts(aggregated: DataFrame, out: VersionedTable, checkpoint: str,
-                finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
-    """Run a streaming aggregate until the available input is consumed, upserting each batch."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        out.upsert(batch_id, finish(batch))
+def run_batches(aggregated: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run a streaming aggregate until the available input is consumed, handing over the changed rows of each batch."""
+    def held(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        take(batch, number)
+        batch.unpersist()
 
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (aggregated.writeStream.outputMode("update").foreachBatch(held)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def run_upserts(aggregated: DataFrame, out: KeyedTable, checkpoint: str,
+                finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> None:
+    """Upsert the changed rows of a streaming aggregate into `out`, batch by batch."""
+    run_batches(aggregated, lambda batch, number: out.upsert(finish(batch), number), checkpoint)
+
+
 def click_features_stream(clicks: DataFrame, t: int) -> DataFrame:
     """Running clicks and set of sites before day t per enrolment."""
     return (clicks.where(F.col("date") < t).groupBy(*ENROLMENT)
@@ -59,9 +65,9 @@ def click_features_stream(clicks: DataFrame, t: int) -> DataFrame:
 
 def streaming_click_features(spark: SparkSession, clicks_folder: str, student_info: DataFrame,
                              output: str, checkpoint: str, t: int = 15,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Distinct sites and clicks before day t per enrolment, maintained from the click stream."""
-    out = VersionedTable(spark, output, ENROLMENT)
+    out = KeyedTable(spark, output, ENROLMENT, buckets=buckets)
     agg = click_features_stream(read_stream(spark, clicks_folder, "student_vle", max_files_per_trigger), t)
     run_upserts(agg, out, checkpoint, lambda b: b.select(
         *ENROLMENT, F.size("sites").cast("long").alias("unique_sites"),
@@ -78,9 +84,9 @@ def streaming_click_features(spark: SparkSession, clicks_folder: str, student_in
 
 def streaming_activity_counts(spark: SparkSession, clicks_folder: str, vle: DataFrame,
                               student_info: DataFrame, output: str, checkpoint: str, t: int = 15,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Typed click records and clicks up to day t per enrolment and type, from the click stream."""
-    out = VersionedTable(spark, output, [*ENROLMENT, "activity_type"])
+    out = KeyedTable(spark, output, [*ENROLMENT, "activity_type"], buckets=buckets)
     catalogue = vle.select(*SITE, "activity_type").where(F.col("activity_type").isNotNull())
     clicks = read_stream(spark, clicks_folder, "student_vle", max_files_per_trigger)
     agg = (clicks.where(F.col("date") <= t).join(broadcast_checked(catalogue), SITE, "inner")
@@ -108,9 +114,9 @@ def streaming_activity_counts(spark: SparkSession, clicks_folder: str, vle: Data
 def streaming_submission_features(spark: SparkSession, submissions_folder: str, assessments: DataFrame,
                                   courses: DataFrame, student_info: DataFrame, output: str,
                                   checkpoint: str, t: int = 15,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Submission count and passed and failed counts by day t per enrolment, from the submission stream."""
-    out = VersionedTable(spark, output, ENROLMENT)
+    out = KeyedTable(spark, output, ENROLMENT, buckets=buckets)
     deadlines = broadcast_checked(sb.assessment_deadlines(assessments, courses))
     subs = read_stream(spark, submissions_folder, "student_assessment", max_files_per_trigger)
     failed = failed_flag()
@@ -143,10 +149,10 @@ def lateness_days(start_date="start_date", day="date", logged_at="logged_at") ->
 
 
 def late_click_arrivals(spark: SparkSession, clicks_folder: str, courses: DataFrame, output: str,
-                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Click records and clicks per course and whole day of delay, from the click stream."""
     keys = [*COURSE, "lateness_days"]
-    out = VersionedTable(spark, output, keys)
+    out = KeyedTable(spark, output, keys, buckets=buckets)
     clicks = read_stream(spark, clicks_folder, "student_vle", max_files_per_trigger)
     agg = (clicks.join(broadcast_checked(courses.select(*COURSE, "start_date")), COURSE, "inner")
            .withColumn("lateness_days", lateness_days())

@@ -1,12 +1,12 @@
 """A stored per-enrolment click summary, kept current by merging arrival days.
 
 The click log is taken in batches, one per calendar day of `logged_at` (UTC).
-Every day has a stored summary of its own, with its number of rows and clicks in a
-ledger. A run compares the ledger with the log and replaces the summaries of all
-days that are new or have changed, so rows that reach a day late count once and days that
-left the log count no more. Summaries and ledger are written together as one
-version with a commit marker (see `store.VersionedTable`): an interrupted run leaves
-the previous version in force. The totals per enrolment add up the days.
+Every day has a stored summary of its own, in its own folder, with the number, the clicks and a
+hash of its rows noted in the table's manifest. A run compares these notes with the log and replaces the
+summaries of the days that are new or have changed, so rows that reach a day late count once and
+days that left the log count no more. Other days keep their files. A commit is atomic (see
+`store.PartedTable`): an interrupted run leaves the earlier summaries in force. The totals per
+enrolment add up the days.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.columns import ENROLMENT
-from coursepulse.streaming.store import VersionedTable
+from coursepulse.streaming.store import PartedTable
 
 EPOCH = datetime.date(1970, 1, 1)
 SUMMARY_COLUMNS = [*ENROLMENT, "n_records", "total_clicks", "first_day", "last_day", "last_logged_at"]
@@ -40,22 +40,19 @@ def merge_arrival_days(spark: SparkSession, clicks: DataFrame, root: str) -> Dat
 
     The calendar span of the log bounds the list of days, so it is read to the driver.
     """
-    table = VersionedTable(spark, root, [*ENROLMENT, "arrival_day"])
+    table = PartedTable(spark, root)
     dated = clicks.withColumn("arrival_day", arrival_day())
-    found = dated.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"), F.sum("sum_click").alias("clicks"))
-    now = {r["arrival_day"]: (r["n"], r["clicks"]) for r in found.collect()}
-    ledger = table.side_table("days")
-    before = {} if ledger is None else {r["arrival_day"]: (r["n"], r["clicks"]) for r in ledger.collect()}
-    changed = sorted(d for d, size in now.items() if before.get(d) != size)
-    if changed or before.keys() - now.keys():
-        current = table.read()
-        summary = summarise(dated.where(F.col("arrival_day").isin(changed) & _between(changed)), [*ENROLMENT, "arrival_day"])
-        if current is not None:
-            kept = [d for d in now if d not in changed]
-            summary = summary.unionByName(current.where(F.col("arrival_day").isin(kept)))
-        versions = table.versions()
-        days = spark.createDataFrame([(d, *size) for d, size in sorted(now.items())], "arrival_day date, n long, clicks long")
-        table.commit((versions[-1] if versions else 0) + 1, summary, {"days": days})
+    # the sum of the rows' hashes does not depend on their order and notices repeated rows
+    content = F.sum(F.xxhash64(*sorted(clicks.columns)).cast("decimal(38,0)"))
+    found = dated.groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n"), F.sum("sum_click").alias("clicks"), content.alias("hash"))
+    now = {str(r["arrival_day"]): [r["n"], r["clicks"], str(r["hash"])] for r in found.collect()}
+    before = {day: part["notes"] for day, part in table.manifest()["parts"].items()}
+    changed = {day: size for day, size in now.items() if before.get(day) != size}
+    gone = before.keys() - now.keys()
+    if changed or gone:
+        days = sorted(map(datetime.date.fromisoformat, changed))
+        summary = summarise(dated.where(F.col("arrival_day").isin(days) & _between(days)), [*ENROLMENT, "arrival_day"])
+        table.commit(summary.withColumn("part", F.col("arrival_day").cast("string")), changed, gone)
     stored = table.read()
     return (summarise(clicks.limit(0)) if stored is None else stored.groupBy(*ENROLMENT).agg(
         F.sum("n_records").alias("n_records"), F.sum("total_clicks").alias("total_clicks"),

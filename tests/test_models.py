@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from coursepulse.operators import boosting
@@ -88,18 +89,47 @@ def test_bounded_forest_draws_every_class_and_scores_all_rows(spark):
     assert max(t.numNodes for t in model.trees) < 2 * 200
 
 
-def test_boosted_trees_are_the_same_in_one_task_and_distributed(spark, monkeypatch):
-    df = _rings(spark)
+def test_boosted_trees_are_the_same_however_rows_are_dealt(spark, monkeypatch):
+    df, other = _rings(spark), _blobs(spark)
     one = BoostedTrees(rounds=30).fit(df)
     _check(one.transform(df), 0.95)
+    # small tasks, more of them than the driver adds up, and trees of two train sets at once
     monkeypatch.setattr(boosting, "TASK_ROWS", 100)
     monkeypatch.setattr(boosting, "STORED_EVERY", 2)
-    spread = BoostedTrees(rounds=5).fit(df.repartition(3))
+    monkeypatch.setattr(boosting, "DRIVER_SUMS", 2)
+    spread, second = BoostedTrees(rounds=5).fit_together([df.repartition(3), other])
+    _check(second.transform(other), 0.95)
     assert len(spread.grown) == 5
     for a, b in zip(one.grown, spread.grown):
         assert abs(a.value - b.value).max() < 1e-9
 
 
+def test_boosted_trees_follow_a_plain_version(spark):
+    """One round on sparse and dense rows against a search over all splits."""
+    rnd = random.Random(4)
+    rows = [(float(rnd.randrange(3)), [rnd.randrange(5) - 2.0, float(rnd.random() < 0.2), 0.0]) for _ in range(200)]
+    dense = spark.createDataFrame(rows, "label double, x array<double>").select("label", array_to_vector("x").alias("features"))
+    sparse = spark.createDataFrame([(y, Vectors.sparse(3, [(i, v) for i, v in enumerate(x) if v])) for y, x in rows],
+                                   ["label", "features"])
+    start = [sum(y == c for y, _ in rows) / len(rows) for c in range(3)]
+
+    def leaf(part):
+        g, h = (sum((y == c) - start[c] for y, _ in part), len(part) * start[c] * (1 - start[c]))
+        return 0.1 * 2 / 3 * g / h
+
+    for c in range(3):
+        best = None
+        for i in range(3):
+            for cut in {x[i] for _, x in rows}:
+                sides = [[r for r in rows if r[1][i] <= cut], [r for r in rows if r[1][i] > cut]]
+                if all(sides):
+                    gain = sum(sum((y == c) - start[c] for y, _ in s) ** 2 / len(s) for s in sides)
+                    best = max(best or (-1, None), (gain, sides), key=lambda b: b[0])
+        for df in (dense, sparse):
+            value = BoostedTrees(rounds=1, depth=1).fit(df).grown[0].value[c]
+            assert value == pytest.approx([leaf(s) for s in best[1]])
+
+
 def test_boosted_trees_without_a_class_give_it_no_probability(spark):
     df = _blobs(spark)
     scored = BoostedTrees(rounds=20).fit(df.where("label < 2")).transform(df.where("label < 2"))

@@ -29,7 +29,8 @@ def test_statistics(fitted):
     _, m = fitted
     assert m.stats["x"] == pytest.approx((3.0, math.sqrt(5)))
     assert m.modes["c"] == "a"
-    assert [c for c, _ in m.categories["c"]] == ["a", "b", "c"]
+    found = m.categories.orderBy("place").collect()
+    assert [(r["category"], r["share"], r["place"]) for r in found] == [("a", 0.5, 1), ("b", 0.25, 2), ("c", 0.25, 3)]
 
 
 def test_matrix_values(fitted):
@@ -67,3 +68,38 @@ def test_model_columns_keep_exact_names_in_dataset_order():
     assert model_columns(cols) == [("studied_credits", "numeric", 1), ("quiz_count", "numeric", 2),
                                    ("num_of_prev_attempts", "numeric", 3),
                                    ("gender", "categorical", 4), ("region", "categorical", 5)]
+
+
+def test_plan_and_vectors_do_not_grow_with_the_categories(spark):
+    def fitted(n):
+        df = spark.range(n).selectExpr("'M' as code_module", "'P' as code_presentation", "id as id_student", "double(id) as x",
+                                       "concat('c', id) as c")
+        m = DesignMatrix(numeric=["x"], categorical=["c"]).fit(df)
+        return m, m.transform(df)
+
+    (few, small), (many, large) = fitted(10), fitted(10_000)
+    assert (few.width, many.width) == (11, 10_001)
+    lines = [len(df._jdf.queryExecution().optimizedPlan().toString().splitlines()) for df in (small, large)]
+    assert lines[0] == lines[1]
+    vectors = {r["id_student"]: r["features"] for r in large.where("id_student % 3000 = 7").collect()}
+    places = {r["category"]: r["place"] for r in many.categories.collect()}
+    assert sorted(places) == [c for c, _ in sorted(places.items(), key=lambda p: p[1])]
+    for k, v in vectors.items():
+        assert v.size == 10_001 and list(v.indices) == [0, places[f"c{k}"]]
+
+
+def test_stored_model_encodes_alike(fitted, spark, tmp_path):
+    df, m = fitted
+    m.save(str(tmp_path))
+    again = type(m).load(spark, str(tmp_path))
+    rows = [sorted((r["id_student"], r["features"].toArray().tolist()) for r in x.transform(df).collect()) for x in (m, again)]
+    assert rows[0] == rows[1]
+
+
+def test_inputs_without_rows_or_values(spark):
+    schema = "code_module string, code_presentation string, id_student long, x double, c string"
+    df = spark.createDataFrame([("M", "P", 1, None, None)], schema)
+    for rows in (df, df.limit(0)):
+        m = DesignMatrix(numeric=["x"], categorical=["c"]).fit(rows)
+        assert m.width == 1 and m.modes == {"c": None}
+        assert m.transform(df).first()["features"].toArray().tolist() == [0.0]

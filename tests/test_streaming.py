@@ -5,6 +5,8 @@ import datetime as dt
 from coursepulse.operators import clicks as ck
 from coursepulse.sources.schemas import SCHEMAS
 from coursepulse.streaming import features as sf
+from coursepulse.streaming.merge import merge_arrival_days
+from coursepulse.streaming.store import KeyedTable, PartedTable
 
 # Made-up click rows for the test: two enrolments, a repeated row, a late row,
 # a click on day t and one of an enrolment absent from the spine.
@@ -54,3 +56,41 @@ def test_lateness_days(spark):
          (dt.date(2021, 1, 1), 2, dt.datetime(2021, 1, 2, 8, 0))],
         "start_date date, date int, logged_at timestamp")
     assert [r[0] for r in df.select(sf.lateness_days()).collect()] == [0, 1, 0]
+
+
+def test_upserts_keep_the_files_of_other_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=8)
+    assert table.read() is None
+    table.upsert(spark.range(100).selectExpr("id as k", "'old' as v"), 0)
+    before = table.manifest()["parts"]
+    change = spark.createDataFrame([(7, "new"), (500, "new")], "k long, v string")
+    table.upsert(change, 1)
+    table.upsert(change.selectExpr("k", "'replayed' as v"), 1)
+    after = table.manifest()["parts"]
+    moved = {p for p in after if before.get(p) != after[p]}
+    assert moved == set(table.touched(change)) and len(moved) < len(after) == 8
+    rows = {r["k"]: r["v"] for r in KeyedTable(spark, str(tmp_path), ["k"]).read().collect()}
+    assert rows == {**dict.fromkeys(range(100), "old"), 7: "new", 500: "new"}
+    assert {r["k"] for r in table.holding(change.select("k")).collect()} == {7, 500}
+    # another stream counts its own batches
+    table.upsert(change.selectExpr("k", "'other' as v"), 0, "second")
+    assert table.merged("second", 0) and not table.merged("second", 1)
+    assert {r["v"] for r in table.holding(change.select("k")).collect()} == {"other"}
+
+
+def test_click_summary_notices_any_changed_day_and_leaves_the_others(spark, tmp_path):
+    day = dt.timedelta(days=1)
+    rows = [("A", "P", s, 10, 1, c, T0 + d * day) for s, c, d in [(1, 3, 0), (2, 5, 0), (1, 4, 1), (3, 1, 2)]]
+
+    def totals(some):
+        return {r["id_student"]: r["total_clicks"] for r in merge_arrival_days(spark, _clicks(spark, some), str(tmp_path)).collect()}
+
+    assert totals(rows) == {1: 7, 2: 5, 3: 1}
+    parts = PartedTable(spark, str(tmp_path)).manifest()["parts"]
+    # the same number of rows and clicks on the first day, but of other students
+    swapped = [(*rows[0][:5], 5, T0), (*rows[1][:5], 3, T0), *rows[2:]]
+    assert totals(swapped) == {1: 9, 2: 3, 3: 1}
+    again = PartedTable(spark, str(tmp_path)).manifest()["parts"]
+    assert [d for d in again if again[d] != parts[d]] == ["2021-01-01"]
+    assert totals(swapped[:3]) == {1: 9, 2: 3}
+    assert totals([]) == {}
