@@ -73,13 +73,14 @@ class PartedTable:
         now, version = self.manifest(), (self.versions() or [0])[-1] + 1
         folder = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
         rows.hint("rebalance", "part").write.partitionBy("part").parquet(os.path.join(self.root, folder))
-        fs, _ = self._fs(self.root)
+        fs, written = self._fs(os.path.join(self.root, folder))
+        # a part without rows has no folder
+        filled = {s.getPath().getName() for s in fs.listStatus(written)}
         parts = {p: e for p, e in now["parts"].items() if p not in set(removed)}
         old = [e["folder"] for p, e in now["parts"].items() if p not in parts or p in part_notes]
         for part, note in part_notes.items():
             parts.pop(part, None)
-            # a part without rows has no folder
-            if fs.exists(self._fs(os.path.join(self.root, folder, f"part={part}"))[1]):
+            if f"part={part}" in filled:
                 parts[part] = {"folder": f"{folder}/part={part}", "notes": note}
         schema = T.StructType([f for f in rows.schema if f.name != "part"]).jsonValue()
         self._write(version, json.dumps({"parts": parts, "schema": schema, "notes": now["notes"] | (notes or {})}))

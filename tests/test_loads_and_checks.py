@@ -1,5 +1,7 @@
 """Validated loads, input checks and the stored click summary."""
 
+import csv
+
 import pytest
 
 from coursepulse.plans import queries as q
@@ -84,3 +86,25 @@ def test_click_totals_merge_resumes_after_partial_run(spark, data_dir, tmp_path)
     merge_arrival_days(spark, early, root)
     final = merge_arrival_days(spark, clicks, root)
     assert_same(final, path, oracle_text("click_totals_merge"))
+
+
+def test_text_survives_csv_files(spark, tmp_path):
+    # made-up texts with everything that CSV files can get wrong
+    texts = ["a,b", 'say "x"', '"', "two\nlines", "dos\r\nlines", "old\rmac", " outer space ", "", None, "None", "NA", "\\", "\t", "Ünï 中"]
+    columns = ["extra", "week_to", "activity_type", "code_presentation", "id_site", "code_module", "week_from"]
+    with open(tmp_path / "vle.csv", "w", newline="", encoding="utf-8") as f:
+        out = csv.writer(f, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+        out.writerow(columns)
+        out.writerows(["x", None, t, "P", i, "A", 3] for i, t in enumerate(texts))
+    rows = loading.checked(loading.read_raw(spark, str(tmp_path), "vle", "csv"), "vle").collect()
+    assert {r["id_site"]: r["activity_type"] for r in rows} == dict(enumerate(texts))
+    assert {(r["week_from"], r["week_to"], r["code_module"], r["_reason"]) for r in rows} == {(3, None, "A", None)}
+
+
+def test_scores_of_one_input_folder_outlive_those_of_another(spark, data_dir, tmp_path):
+    first = q.score_enrolments(spark, str(data_dir / "sf0.001"))
+    before = sorted(first.collect())
+    copy = tmp_path / "tables"
+    copy.symlink_to(data_dir / "sf0.001")
+    assert sorted(q.score_enrolments(spark, str(copy)).collect()) == before == sorted(first.collect())
+    assert first.inputFiles() != q.score_enrolments(spark, str(copy)).inputFiles()
