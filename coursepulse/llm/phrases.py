@@ -22,9 +22,9 @@ from coursepulse.llm.common import join_frequent, packed, stored, unpacked
 from coursepulse.llm.words import run_hashes
 
 #: Words that a task holds before it sends their runs on; one text more may come on top.
-HELD_WORDS = 4_000_000
+HELD_WORDS = 3_000_000
 #: Bytes of text for each bucket.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 8_000_000
 
 #: No byte of UTF-8, so it can stand for the end of a piece.
 END = b"\xff"
@@ -60,9 +60,11 @@ def _runs(texts: list[np.ndarray], names: np.ndarray, hashes: np.ndarray, longes
         if not len(starts):
             return
         # runs that agree in all but the last word have the same number already
-        _, first, number, counts = np.unique(same[starts] * len(names) + last, return_index=True, return_inverse=True,
-                                             return_counts=True)
-        same[starts] = number
+        found = np.unique(same[starts] * len(names) + last, return_index=True, return_counts=True,
+                          return_inverse=length < longest)
+        first, counts = found[1], found[-1]
+        if length < longest:
+            same[starts] = found[2]
         at = starts[first]
         bucket = (run_hashes(hashed, length)[at] % np.uint64(buckets)).astype("int64")
         order = np.argsort(bucket, kind="stable")
@@ -80,8 +82,12 @@ def frequent_runs(words: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.
     and above a pivot, and the rows at the pivot go on to the next word. All parts are split
     in one step, and those that are too small are given up.
     """
+    rows = np.arange(len(words))
+    # rows with a word that is too rare in its place would only end in small parts
+    for place in range(words.shape[1]):
+        rows = rows[np.bincount(words[rows, place], sizes[rows])[words[rows, place]] >= least]
     # in random order, so that the last row of a part is a fair pivot
-    rows = np.random.default_rng(0).permutation(len(words))
+    rows = np.random.default_rng(0).permutation(rows)
     part, depth = np.zeros(len(rows), "int64"), np.zeros(1, "int64")
     found, totals = [], []
     while len(rows):
@@ -159,6 +165,7 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text_col:
         return table
 
     runs = rows.mapInArrow(counted, "lang string, bucket long, n_words int, words binary, counts binary")
+    runs = runs.repartition(buckets, "lang", "bucket")
     return runs.groupBy("lang", "bucket").applyInPandas(frequent, "lang string, phrase string, n_words int, count long")
 
 
