@@ -9,6 +9,8 @@ document that crosses a cut yields one piece per sequence it reaches.
 from __future__ import annotations
 
 import functools
+import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,7 +21,26 @@ from pyspark.sql import DataFrame, Window, functions as F
 from coursepulse.llm.common import stored
 
 #: Words whose ids a Python worker remembers, about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 700_000
+
+#: Latin letters whose lower case is one letter too, and signs that no tokenizer joins to letters.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)").fullmatch
+
+
+def letter_encoder(tokenizer) -> Callable[[str], list[int]] | None:
+    """A function from a run of small Latin letters to its ids, which asks the tokenizer's model directly.
+
+    This takes a third of the time of a whole call. None unless the tokenizer lower-cases and
+    takes runs of letters apart from signs.
+    """
+    if (not tokenizer.normalizer or not tokenizer.pre_tokenizer or tokenizer.normalizer.normalize_str("AbÉ.") != "abé."
+            or [p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str("ab.,c")] != ["ab", ".,", "c"]):
+        return None
+    letters = [c for c in map(chr, range(256)) if re.fullmatch(f"[{LETTERS}]", c)]
+    written = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+    tokenize = tokenizer.model.tokenize
+    return lambda text: [t.id for t in tokenize(text.translate(written))]
 
 
 class _WordIds(dict):
@@ -28,14 +49,33 @@ class _WordIds(dict):
     def __init__(self, tokenizer):
         super().__init__()
         self._encode = functools.partial(tokenizer.encode, add_special_tokens=False)
+        self._letters = letter_encoder(tokenizer)
+        self._parts: dict[str, bytes] = {"": b""}
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self._encode(word.decode()).ids, "<u4").tobytes()
+            self._parts = {"": b""}
+        text = word.decode()
+        plain = PLAIN_WORD(text) if self._letters else None
+        if plain is None:
+            ids = self[word] = _packed(self._encode(text).ids)
+            return ids
+        letters, signs = plain.groups()
+        letters, parts = letters.lower(), self._parts
+        first, last = parts.get(letters), parts.get(signs)
+        if first is None:
+            first = parts[letters] = _packed(self._letters(letters))
+        if last is None:
+            last = parts[signs] = _packed(self._encode(signs).ids)
+        ids = self[word] = first + last
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @functools.lru_cache(maxsize=2)
 def text_encoder(tokenizer_path: str, by_word: bool) -> Callable[[str], bytes]:
     """A function from text to its token ids, each four little-endian bytes."""

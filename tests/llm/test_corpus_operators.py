@@ -66,6 +66,17 @@ def test_one_row_stays_of_copies_whatever_their_ids(spark):
     assert Counter(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect())) == Counter([*others, (2, "i j k l"), (7, near)])
 
 
+def test_word_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(1)
+    encode, tokenizer = packing.text_encoder(path, True), Tokenizer.from_file(path)
+    letters = "aAbBeEtThHéÉßÿÀ×÷ĳİΣσς.,!?'-_\\[]{}~`^@&()/:;<=>#$%0123\u0301中 nñÑsSdDmMlLrRvV"
+    for _ in range(20_000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 12)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_gapless_and_whole(docs, rows, empty):
     from tokenizers import Tokenizer
 
