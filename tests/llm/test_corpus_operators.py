@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -287,6 +288,59 @@ def test_names_do_not_run_out(spark):
     assert [len(r["s"]) for r in longer.orderBy(F.length("s")).collect()] == [12, 15, 18, 21, 24]
 
 
+def surrogates_of(spark, texts):
+    table = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, found string, n_replaced int")
+    return [r["text"] for r in personal_data.pseudonymized(table, "key").orderBy("doc_id").collect()]
+
+
+def test_later_mentions_of_names_are_replaced(spark):
+    # made-up people
+    first, second, alone, mixed = surrogates_of(spark, [
+        "Mr John Smith called. Smith said that John is away. Smith's Johnson stays.", "Ask Mr Smith or Mr John Smith.",
+        "John and Smith without a form of address", "Smith wrote to Mrs Anna Smith, and Anna to Anna."])
+    given, surname = first.split()[1], first.split()[2]
+    assert {given, surname}.isdisjoint({"John", "Smith"})
+    assert first == f"Mr {given} {surname} called. {surname} said that {given} is away. {surname}'s Johnson stays."
+    assert second == f"Ask Mr {surname} or Mr {given} {surname}."
+    assert alone == "John and Smith without a form of address"
+    anna = mixed.split()[4]
+    assert anna != "Anna" and mixed == f"{surname} wrote to Mrs {anna} {surname}, and {anna} to {anna}."
+
+
+def test_numbers_of_several_countries(spark):
+    # made-up numbers; the account numbers are the usual examples, the last of them with a wrong check digit
+    number = re.compile(r"[+0-9A-Z(][0-9A-Z ()/-]+[0-9]")
+    texts = ["SSN 219-09-9999.", "to DE89 3704 0044 0532 0130 00, or DE89370400440532013000 now", "to GB82WEST12345698765432 now",
+             "call +44 20 7946 0958, or 020 7946 0958 or +44 (0)20 7946-0958.", "call +49 30 901820, or 030 901820 or 030/901820.",
+             "DE88 3704 0044 0532 0130 00", "2024-01-02 10:20, 0306-4061, 978-0-306-40615-7, 01-02-2024, 000-12-3456 and 0.123 456 789"]
+    got = surrogates_of(spark, texts)
+    assert got[5:] == texts[5:]
+    for old, new in zip(texts[:5], got):
+        assert re.sub(r"\d", "0", re.sub("[A-Z]", "A", old)) == re.sub(r"\d", "0", re.sub("[A-Z]", "A", new))
+        assert not set(number.findall(old)) & set(number.findall(new))
+    for account in re.findall("(?:DE|GB)[0-9A-Z ]+[0-9]", got[1] + got[2]):
+        account = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    for text, digits in ((got[1], 20), (got[3], 10), (got[4], 8)):
+        assert len({re.sub(r"\D", "", x)[-digits:] for x in re.split(" or ", text)}) == 1
+
+
+def test_odd_rows_keep_their_surrogates(spark):
+    # made-up rows: repeated ones, one without an id, none at all
+    table = spark.createDataFrame([(1, "a@b.test"), (1, "a@b.test"), (None, "a@b.test"), (None, None)], "doc_id long, text string")
+    got = personal_data.pseudonymized(table, "key").collect()
+    assert sorted(str(r["doc_id"]) for r in got) == ["1", "1", "None", "None"]
+    assert len({r["text"] for r in got if r["text"]}) == 1
+    assert personal_data.pseudonymized(table.limit(0), "key").count() == 0
+
+
+def test_addresses_and_numbers_do_not_run_out(spark):
+    for kind, name in (("address", "1.2.3.4"), ("phone", "7435553824"), ("security", "219099999")):
+        late = spark.range(8, 28).select(personal_data.surrogate(F.lit(kind), F.lit(name), "key", F.col("id")).alias("s"))
+        assert late.distinct().count() == 20
+        assert min(len(r["s"]) for r in late.collect()) > len(name) + 2
+
+
 def test_checksum_of_token_ids(spark):
     ids = np.array([5, 2], "<u4").tobytes()
     assert spark.createDataFrame([(ids,)], "ids binary").select(F.crc32("ids")).first()[0] == zlib.crc32(ids)
