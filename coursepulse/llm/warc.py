@@ -27,6 +27,8 @@ from coursepulse.llm.common import checkpointed, join_frequent
 from coursepulse.session import table_path
 
 FRAME_BYTES = 1 << 20
+#: Records in a bundle before compression, but for a last one that is longer; readers hold one bundle at a time.
+BUNDLE_BYTES = 1 << 28
 #: Payloads from this size on are stored once.
 LEAST_SHARED = 1000
 
@@ -124,7 +126,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of equal payloads of at least LEAST_SHARED bytes, the one with the largest id
     is stored; the others are revisits of it. A null html is an empty payload, a null
     url is replaced by the record's id, and rows without an id are stored whole. Rows
-    that repeat the largest id are stored whole each. Other columns are ignored.
+    that repeat the largest id are stored whole each. Other columns are ignored. Every
+    task writes as many bundles as its records need; no rows give no bundles.
     """
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
@@ -140,14 +143,27 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 for name, url, payload, to in pdf.itertuples(index=False):
                     name, to = (None if x is None else int(x) for x in (name, to))
                     yield name, record(name, url, bytes(payload), date, None if name is None or name == to else to)
-        for data in bundle(records()):
-            yield pd.DataFrame({"value": [data]})
+
+        stream, number = records(), 0
+
+        def next_bundle(entry: tuple[int | None, bytes]) -> Iterator[tuple[int | None, bytes]]:
+            size = 0
+            while entry:
+                yield entry
+                size += len(entry[1])
+                entry = next(stream, None) if size < BUNDLE_BYTES else None
+
+        while first := next(stream, None):
+            for at, data in enumerate(bundle(next_bundle(first))):
+                yield pd.DataFrame({"bundle": [number], "at": [at], "value": [data]})
+            number += 1
 
     (join_frequent(rows, shared, ["digest"], "n", "page_id")
      # ids as text, as pandas would make floats of columns with nulls
      .select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
-     .mapInPandas(build, "value binary").select(F.col("value").cast("string"))
-     .write.option("compression", "none").option("lineSep", "\n").text(path))
+     .mapInPandas(build, "bundle long, at long, value binary").sortWithinPartitions("bundle", "at")
+     .select("bundle", F.col("value").cast("string"))
+     .write.partitionBy("bundle").option("compression", "none").option("lineSep", "\n").text(path))
 
 
 def read_archives(spark: SparkSession, path: str, ids: Iterable[int] | None = None, payloads: bool = True) -> DataFrame:

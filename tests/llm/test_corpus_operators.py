@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from coursepulse.llm import (exact_dedup, language_model, mixing, neighbours, packing, personal_data, quality, simhash,
                              substrings, warc)
+from coursepulse.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, score double, ids string"
 
@@ -123,6 +124,14 @@ def test_near_duplicates(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_components_of_links_without_nulls(spark):
+    # a path, a star, a repeated link and a link to itself
+    links = spark.range(30).selectExpr("id as a", "id + 1 as b").union(spark.range(101, 120).selectExpr("id", "100L"))
+    got = connected_components(links.union(links.limit(3)).union(spark.range(200, 201).selectExpr("id", "id")))
+    assert sorted(map(tuple, got.collect())) == [(i, 0) for i in range(31)] + [(i, 100) for i in range(100, 120)]
+    assert connected_components(links.limit(0)).count() == 0
+
+
 def test_similar_fingerprints_are_all_linked(spark, monkeypatch):
     # small nodes, so that they are divided several times
     monkeypatch.setattr(simhash, "NODE_SIZE", 20)
@@ -259,6 +268,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "b")).count() == 0
 
 
+def test_large_archives_have_several_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
+    monkeypatch.setattr(warc, "BUNDLE_BYTES", 5_000)
+    pages = [(i % 90, "u", f"{i} " * (i % 400), "x") for i in range(100)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, bundle string").coalesce(1)
+    warc.write_archives(table, str(tmp_path / "a"))
+    assert len(list((tmp_path / "a").rglob("part-*"))) > 5
+    got = sorted((r["page_id"], r["payload"].decode()) for r in warc.read_archives(spark, str(tmp_path / "a")).collect())
+    assert got == sorted((i, html) for i, _, html, _ in pages)
+
+
 def test_surrogates(spark):
     # made-up people, numbers and addresses
     texts = [(1, "Write joe.doe@mail.test or JOE.DOE@mail.test, +1 (743) 555-3824 or 743-555-3824."),
