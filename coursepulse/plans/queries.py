@@ -20,8 +20,9 @@ from coursepulse.operators import metrics
 from coursepulse.operators import preprocess as pp
 from coursepulse.operators import splits
 from coursepulse.operators import submissions as sb
+from coursepulse.operators import weekly
 from coursepulse.operators.models import MODEL_NAMES
-from coursepulse.plans import reports
+from coursepulse.plans import alarms, reports
 from coursepulse.plans import tables as store
 from coursepulse.plans import training as tr
 from coursepulse.plans.features import feature_columns
@@ -333,6 +334,33 @@ def withdrawal_reasons(spark: SparkSession, path: str, t: int = CUTOFF, presenta
     return reports.withdrawal_reasons(tr.fit_withdrawal_model(data, t, types, presentation), data, presentation)
 
 
+def group_quality_report(spark: SparkSession, path: str) -> DataFrame:
+    """How well each classifier foresees withdrawals in every demographic group of the test rows."""
+    scored = tr.rename_models(_all_scored(spark, path), tr.HOLDOUT_NAMES)
+    return reports.group_quality(scored, _tables(spark, path).student_info)
+
+
+def presentation_backtest(spark: SparkSession, path: str, t: int = CUTOFF, models=MODEL_NAMES) -> DataFrame:
+    """How well each classifier would have foreseen withdrawals in past presentations, fitted on courses finished by then."""
+    report = reports.presentation_backtest(_tables(spark, path), t, models)
+    return store.write_table(report, spark, "presentation_backtest", _folder_key(path), f"t={t}", f"models={'-'.join(models)}")
+
+
+# Weekly alarms ----------------------------------------------------------------
+
+def weekly_risk_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Activity of each enrolment before every course week, and whether it leaves within seven days."""
+    tb = _tables(spark, path)
+    courses = tb.dimension("courses")
+    return weekly.weekly_risk_dataset(tb.student_info, tb.student_registration, courses, tb.student_vle, tb.student_assessment,
+                                      sb.assessment_deadlines(tb.dimension("assessments"), courses))
+
+
+def next_week_leavers(spark: SparkSession, path: str, presentation: str = FIT_EXCLUDED_PRESENTATION) -> DataFrame:
+    """Weekly alarm list of a presentation: how likely each learner still registered is to leave within seven days."""
+    return alarms.next_week_leavers(weekly_risk_dataset(spark, path), _tables(spark, path).student_info, presentation)
+
+
 # Splits ---------------------------------------------------------------------
 
 def _labelled_cohort(spark, path, t=CUTOFF) -> DataFrame:
