@@ -32,12 +32,12 @@ _IBANS = "|".join(f"(?:{'|'.join(names.split())})\\d{{2}}(?: ?[A-Z0-9]){{{n - 4}
 _COUNTRY_CODE = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\\d{3}"
 PATTERNS = {
     "email": "(?<![\\w.%+-])[\\w.%+-]++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)*\\.[A-Za-z]{2,}+",
-    "iban": f"(?<!\\w)(?=[A-Z]{{2}}\\d\\d)(?:{_IBANS})(?!\\w)",
+    "iban": f"(?=[A-Z]{{2}}\\d\\d)(?<!\\w)(?:{_IBANS})(?!\\w)",
     "card": "(?<![\\d.+-])\\d{4}([ -]?)\\d{4}\\1\\d{4}\\1\\d{1,7}(?![\\d-])",
     "phone": "(?<![\\w.])(?:\\+\\d{1,3}[ .-]?)?(?:\\(\\d{3}\\)|\\d{3})[ .-]?\\d{3}[ .-]\\d{4}(?![\\d-])",
-    "security": "(?<![\\w.+-])(?!000|666|9)\\d{3}-(?!00)\\d{2}-(?!0000)\\d{4}(?![\\w-])",
-    "abroad": "(?<![\\w.+])\\+[1-9](?:[ ./()-]{0,2}\\d){7,14}(?!\\d)",
-    "national": "(?<![\\w.+/-])(?=(?:[ ()/-]{0,2}\\d){9,12}(?![\\w-]))\\(?0[1-9]\\d{1,4}\\)?[ /-]\\d{3,8}(?:[ -]\\d{3,6})?(?![\\w-])",
+    "security": "(?=\\d{3}-)(?<![\\w.+-])(?!000|666|9)\\d{3}-(?!00)\\d{2}-(?!0000)\\d{4}(?![\\w-])",
+    "abroad": "(?=\\+)(?<![\\w.+])\\+[1-9](?:[ ./()-]{0,2}\\d){7,14}(?!\\d)",
+    "national": "(?=[(0])(?<![\\w.+/-])(?=(?:[ ()/-]{0,2}\\d){9,12}(?![\\w-]))\\(?0[1-9]\\d{1,4}\\)?[ /-]\\d{3,8}(?:[ -]\\d{3,6})?(?![\\w-])",
     "address": "(?<![\\w.])(?:(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)\\.){3}(?:25[0-5]|2[0-4]\\d|1?\\d?\\d)(?![\\w]|\\.\\d)",
     "given": f"{_TITLE}\\.? {_WORD}(?= {_WORD})",
     "surname": f"(?=\\p{{Lu}}\\p{{Ll}})(?:(?<={_TITLE}\\.? )|(?<={_TITLE}\\.? \\p{{Lu}}\\p{{Ll}}{{1,30}} )){_WORD}",
