@@ -89,6 +89,13 @@ def test_bounded_forest_draws_every_class_and_scores_all_rows(spark):
     assert max(t.numNodes for t in model.trees) < 2 * 200
 
 
+def test_boosted_trees_use_free_cores_for_rows_in_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "LEAST_TASK_ROWS", 50)
+    df = _rings(spark).coalesce(1)
+    growing = boosting._Growing(df, [0, 1, 2], 3, 0.1)
+    assert boosting._blocks(df, 0, growing, 8).getNumPartitions() == 4
+
+
 def test_boosted_trees_are_the_same_however_rows_are_dealt(spark, monkeypatch):
     df, other = _rings(spark), _blobs(spark)
     one = BoostedTrees(rounds=30).fit(df)
