@@ -3,12 +3,13 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from coursepulse.operators import boosting
+from coursepulse.operators import boosting, forest
 from coursepulse.operators.boosting import BoostedTrees
 from coursepulse.operators.models import (
     BoundedForest,
@@ -89,6 +90,35 @@ def test_bounded_forest_draws_every_class_and_scores_all_rows(spark):
     assert max(t.numNodes for t in model.trees) < 2 * 200
 
 
+def test_forest_takes_as_many_jobs_for_large_trees_as_for_small_ones(spark):
+    context, jobs = spark.sparkContext, []
+    for n in (30, 600):
+        df = _rings(spark, n)
+        context.setJobGroup(f"forest of {n}", "")
+        model = BoundedForest(num_trees=25).fit(df)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"forest of {n}")))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert len(model.trees) == 25
+    assert jobs[0] == jobs[1] < 12
+    _check(model.transform(df), 0.95)
+
+
+def test_forest_looks_up_wide_inputs_as_in_a_full_matrix(spark, monkeypatch):
+    """Made-up rows with left-out entries; a row's own place decides its class."""
+    rows = [(float(i % 3), Vectors.sparse(40, [(i % 3, 1.0), (3 + i % 37, 2.0)])) for i in range(300)]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    binning = boosting.Binning(boosting.edges(df, 300))
+    blocks = [b for b, _ in boosting.binned_blocks(df, [0, 1, 2], binning).collect()]
+    full = forest.Bins(blocks, binning)
+    monkeypatch.setattr(forest, "MATRIX_CELLS", 0)
+    sparse = forest.Bins(blocks, binning)
+    row, at = (x.ravel() for x in np.indices((300, 40)))
+    assert full.matrix is not None and sparse.matrix is None
+    assert (full.at(row, at) == sparse.at(row, at)).all()
+    odd = blocks[0].taken(np.arange(blocks[0].n) % 2 == 1)
+    assert (odd.matrix() == blocks[0].matrix()[1::2]).all()
+
+
 def test_boosted_trees_use_free_cores_for_rows_in_one_partition(spark, monkeypatch):
     monkeypatch.setattr(boosting, "LEAST_TASK_ROWS", 50)
     df = _rings(spark).coalesce(1)
