@@ -10,7 +10,8 @@ per key (per enrolment, or enrolment and activity type), and the set of sites
 per enrolment is bounded by the course catalogue.
 
 The final results join the output table to the static enrolment spine, so
-enrolments without events get the same NULLs and zeros as the batch features.
+enrolments without events get the same NULLs and zeros as the batch features. Both have a row
+per enrolment, so they are merged, never broadcast, whatever their compressed files seem to hold.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def streaming_click_features(spark: SparkSession, clicks_folder: str, student_in
     if table is None:
         table = spine.select(*ENROLMENT, F.lit(None).cast("long").alias("unique_sites"),
                              F.lit(None).cast("long").alias("sum_click")).where(F.lit(False))
-    return spine.join(table, ENROLMENT, "left").select(
+    return spine.join(table.hint("merge"), ENROLMENT, "left").select(
         *ENROLMENT, "unique_sites",
         F.col("unique_sites").isNull().cast("int").alias("nan_vle_activity_indicator"), "sum_click")
 
@@ -106,7 +107,7 @@ def streaming_activity_counts(spark: SparkSession, clicks_folder: str, vle: Data
                             F.col("type_count").alias("n_typed"), F.col("type_sum_clicks").alias("clicks_typed"),
                             F.lit(0).alias("n_before"), F.lit(None).cast("long").alias("clicks_before"))
     wide = ck.with_click_features(student_info.select(*ENROLMENT),
-                                  ck.enrolment_click_summary(per_type, types), None, t, types)
+                                  ck.enrolment_click_summary(per_type, types).hint("merge"), None, t, types)
     return ck.long_by_type(wide, types, {"type_count": (ck.type_count, "long"),
                                          "type_sum_clicks": (ck.type_sum, "long")})
 
@@ -133,7 +134,7 @@ def streaming_submission_features(spark: SparkSession, submissions_folder: str,
         table = spine.select(*ENROLMENT, *[F.lit(None).cast("long").alias(c) for c in
                                            ("n_submitted", "n_passed", "n_failed")]).where(F.lit(False))
     found = F.col("n_submitted").isNotNull()
-    return spine.join(table, ENROLMENT, "left").select(
+    return spine.join(table.hint("merge"), ENROLMENT, "left").select(
         *ENROLMENT,
         F.coalesce(F.col("n_submitted"), F.lit(0)).cast("long").alias("submited_assessments_count"),
         F.when(found, F.col("n_passed")).alias("sum_passed_assessments"),

@@ -143,6 +143,7 @@ class KeyedTable(PartedTable):
         parts = self.touched(changes)
         current = self.read(parts)
         if current is not None:
-            changes = current.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+            # held batches are compressed and look small enough to broadcast, however many rows they have
+            changes = current.join(changes.select(*self.keys).hint("merge"), self.keys, "left_anti").unionByName(changes)
         self.commit(self._bucketed(changes), dict.fromkeys(parts),
                     notes={"buckets": self.buckets, "batches": notes.get("batches", {}) | {stream: batch}})
