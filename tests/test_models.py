@@ -119,6 +119,16 @@ def test_forest_looks_up_wide_inputs_as_in_a_full_matrix(spark, monkeypatch):
     assert (odd.matrix() == blocks[0].matrix()[1::2]).all()
 
 
+@pytest.mark.parametrize("most, numbers", [(4, 1), (1 << 22, 3)])
+def test_forest_adds_up_packed_weights_exactly(most, numbers):
+    rng = np.random.default_rng(1)
+    label, drawn, at = rng.integers(0, 3, 1000), rng.integers(0, most, 1000), rng.integers(0, 7, 1000)
+    weights = forest.Weights(label, drawn, 3)
+    assert len(weights.parts) == numbers
+    found = weights.by_class(weights.sums(at, 8))
+    assert found.tolist() == [[drawn[(label == c) & (at == i)].sum() for i in range(8)] for c in range(3)]
+
+
 def test_boosted_trees_use_free_cores_for_rows_in_one_partition(spark, monkeypatch):
     monkeypatch.setattr(boosting, "LEAST_TASK_ROWS", 50)
     df = _rings(spark).coalesce(1)
