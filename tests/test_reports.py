@@ -119,3 +119,19 @@ def test_importance_of_a_decisive_input(spark):
     found = {r["column_name"]: r for r in reports.feature_importance(df, (prep, fitted["random_forest"][0])).collect()}
     assert found["avg_clicks"]["importance"] > 0.3 > found["gender"]["importance"]
     assert abs(found["sum_click"]["importance"]) < 1e-9 and found["gender"]["mean_auc"] > 0.99
+
+
+def test_shuffled_copies_are_scored_in_small_tasks(spark, monkeypatch):
+    """Made-up rows in one partition; a forest is slow for each row, however little space the rows take."""
+    tasks = []
+
+    def counted(fitted, df, keep):
+        tasks.append(df.rdd.getNumPartitions())
+        return tr.score(fitted, df, keep)
+
+    df = _inputs(spark, 7, 60).withColumn("label", F.pmod("id_student", F.lit(3)).cast("double")).coalesce(1)
+    [(prep, fitted)] = tr.fit_models([df], ["random_forest"], {"random_forest": {"num_trees": 2}})
+    monkeypatch.setattr(reports, "score", counted)
+    monkeypatch.setattr(reports, "SCORED_ROWS", 30)
+    found = reports.feature_importance(df, (prep, fitted["random_forest"][0])).count()
+    assert tasks == [2 * (found + 1)]
